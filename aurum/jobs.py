@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micros
-from aurum.operators import prices
+from aurum.operators import history, prices, signals
 from aurum.session import use_utc
 from aurum.sources import read_table
 
@@ -79,3 +79,76 @@ def run_tick_change(spark: SparkSession, folder: str) -> DataFrame:
 def run_volatility_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Moves beyond 0.3 % over all history, newest first."""
     return prices.volatility_spikes(_raw(spark, folder))
+
+
+# -- whole-history sessions --------------------------------------------------
+
+def run_sliding_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row once per half-hourly six-hour session that covers it."""
+    return history.sliding_sessions(_raw(spark, folder))
+
+
+def run_session_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Session change of every tick in every half-hourly session."""
+    return history.session_change_history(_raw(spark, folder))
+
+
+def run_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The market snapshot of every half-hourly session."""
+    return history.snapshot_history(_raw(spark, folder))
+
+
+def run_freshness_gate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which scheduled runs had fresh ticks, over all history."""
+    return history.freshness_gate_history(_raw(spark, folder))
+
+
+# -- market questions --------------------------------------------------------
+
+def run_trend_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """UP / DOWN / SIDEWAYS per metal in the session."""
+    raw = _raw(spark, folder)
+    return signals.trend_summary(raw, _session_end(raw, as_of))
+
+
+def run_trend_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend labels of every half-hourly session."""
+    return signals.trend_summary_history(_raw(spark, folder))
+
+
+def run_half_session_momentum(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """First against second half move of each metal in the session."""
+    raw = _raw(spark, folder)
+    return signals.half_session_momentum(raw, _session_end(raw, as_of))
+
+
+def run_momentum_label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Momentum labels of every half-hourly session."""
+    return signals.momentum_label_history(_raw(spark, folder))
+
+
+def run_decoupling_sentiment(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Decoupled metals and the risk mood of the session."""
+    raw = _raw(spark, folder)
+    return signals.decoupling_sentiment(raw, _session_end(raw, as_of))
+
+
+def run_sentiment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk mood and decoupled metals of every half-hourly session."""
+    return signals.sentiment_history(_raw(spark, folder))
+
+
+def run_ratio_trajectory(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Gold/silver ratio path of the session in 5-minute steps."""
+    raw = _raw(spark, folder)
+    return signals.ratio_trajectory(raw, _session_end(raw, as_of))
+
+
+def run_ratio_trajectory_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold/silver ratio paths of every half-hourly session."""
+    return signals.ratio_trajectory_history(_raw(spark, folder))
+
+
+def run_spike_coordination(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes per 5-minute bucket across the four metals."""
+    return signals.spike_coordination(_raw(spark, folder))
