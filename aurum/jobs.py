@@ -14,10 +14,13 @@ the latest poll would have used as "now".
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micros
-from aurum.operators import history, prices, signals
-from aurum.session import use_utc
+from aurum.operators import (
+    answers, history, models, prices, prompts, reports, retrieval, signals,
+)
+from aurum.session import fresh_path, use_utc
 from aurum.sources import read_table
 
 
@@ -152,3 +155,137 @@ def run_ratio_trajectory_history(spark: SparkSession, folder: str) -> DataFrame:
 def run_spike_coordination(spark: SparkSession, folder: str) -> DataFrame:
     """Spikes per 5-minute bucket across the four metals."""
     return signals.spike_coordination(_raw(spark, folder))
+
+
+# -- analysis-table reports --------------------------------------------------
+
+def _analysis(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "enriched_analysis")
+
+
+def run_latest_session_results(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored rows of the most recent analysis run."""
+    return reports.latest_session_results(_analysis(spark, folder))
+
+
+def run_momentum_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored answers to the gold momentum question, newest first."""
+    return reports.momentum_tracker(_analysis(spark, folder))
+
+
+def run_ratio_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored answers to the gold/silver ratio question, newest first."""
+    return reports.ratio_history(_analysis(spark, folder))
+
+
+def run_rag_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that stored fewer than five answer rows."""
+    return reports.rag_quality_monitor(_analysis(spark, folder))
+
+
+def run_rag_quality_monitor_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs without a real answer to every current question."""
+    return reports.rag_quality_monitor_strict(_analysis(spark, folder),
+                                              read_table(spark, folder, "questions"))
+
+
+# -- answers -------------------------------------------------------------------
+
+def run_split_answers_positional(spark: SparkSession, folder: str) -> DataFrame:
+    """Completions cut the original way, pieces numbered by position."""
+    use_utc(spark)
+    return answers.split_answers_positional(read_table(spark, folder, "completions"))
+
+
+def run_split_answers_numbered(spark: SparkSession, folder: str) -> DataFrame:
+    """Completions cut at line-start markers, filed under the written number."""
+    use_utc(spark)
+    return answers.split_answers_numbered(read_table(spark, folder, "completions"))
+
+
+def run_align_answers(spark: SparkSession, folder: str, mode: str = "numbered") -> DataFrame:
+    """One answer row per run and question, padded with N/A."""
+    use_utc(spark)
+    return answers.align_answers(read_table(spark, folder, "completions"),
+                                 read_table(spark, folder, "questions"), mode)
+
+
+def run_answer_alignment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose positional answers land under the wrong question."""
+    use_utc(spark)
+    return answers.answer_alignment_audit(read_table(spark, folder, "completions"),
+                                          read_table(spark, folder, "questions"))
+
+
+# -- retrieval, prompts and models ------------------------------------------------
+
+def _vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    use_utc(spark)
+    return read_table(spark, folder, "chunk_vectors"), read_table(spark, folder, "query_vectors")
+
+
+def run_retrieve_top_k(spark: SparkSession, folder: str, k: int = retrieval.DEFAULT_K) -> DataFrame:
+    """Exact k nearest chunks of every session for every stored query."""
+    chunks, queries = _vectors(spark, folder)
+    return retrieval.retrieve_top_k(chunks, queries, k)
+
+
+def run_approx_retrieve_top_k(spark: SparkSession, folder: str,
+                              k: int = retrieval.DEFAULT_K) -> DataFrame:
+    """Approximate k nearest chunks (sketch shortlist, exact re-rank)."""
+    chunks, queries = _vectors(spark, folder)
+    return retrieval.approx_retrieve_top_k(chunks, queries, k)
+
+
+def run_assemble_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrieved chunk texts of each session and query, in rank order."""
+    chunks, queries = _vectors(spark, folder)
+    return retrieval.assemble_context(retrieval.nearest_chunks(chunks, queries))
+
+
+def run_question_block(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered question block."""
+    use_utc(spark)
+    return prompts.question_block(read_table(spark, folder, "questions"))
+
+
+def _session_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    chunks, queries = _vectors(spark, folder)
+    block = prompts.question_block(read_table(spark, folder, "questions")).first()["block"]
+    block_query = queries.where(F.col("query_id") == prompts.BLOCK_QUERY_ID)
+    contexts = retrieval.assemble_context(retrieval.nearest_chunks(chunks, block_query))
+    return prompts.build_prompts(contexts, block or "")
+
+
+def run_build_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The analyst prompt of every session, from its retrieved context."""
+    return _session_prompts(spark, folder)
+
+
+def run_generate_completions(spark: SparkSession, folder: str, generator=None,
+                             store: str | None = None) -> DataFrame:
+    """One stored generation per session prompt (stand-in generator by default)."""
+    generator = generator or models.ContextEchoGenerator()
+    store = store or fresh_path(spark, "completions")
+    pending = models.pending_prompts(spark, _session_prompts(spark, folder), store)
+    return models.store_completions(spark, models.generate_completions(pending, generator), store)
+
+
+def run_embed_chunks(spark: SparkSession, folder: str, embedder=None) -> DataFrame:
+    """The embedder's vector of every chunk text (stand-in embedder by default)."""
+    embedder = embedder or models.TokenHashEmbedder()
+    chunks, _ = _vectors(spark, folder)
+    return models.embed_texts(chunks.select("chunk_id", "text"), embedder).select(
+        "chunk_id", "embedding")
+
+
+def run_render_session_chunks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Chunk text of every tick of the session."""
+    raw = _raw(spark, folder)
+    return prompts.render_session_chunks(raw, _session_end(raw, as_of))
+
+
+def run_render_history_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk text of every tick in every half-hourly session."""
+    return prompts.render_history_chunks(_raw(spark, folder))
