@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micros
 from aurum.operators import (
-    answers, history, models, prices, prompts, reports, retrieval, signals,
+    answers, dedup, history, models, prices, prompts, reports, retrieval, signals,
 )
+from aurum.plans import ingest
 from aurum.session import fresh_path, use_utc
-from aurum.sources import read_table
+from aurum.sources import exports, messages, quotes, read_table, tables
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,3 +290,125 @@ def run_render_session_chunks(spark: SparkSession, folder: str, as_of=None) -> D
 def run_render_history_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Chunk text of every tick in every half-hourly session."""
     return prompts.render_history_chunks(_raw(spark, folder))
+
+
+# -- ingestion: landed responses and the tick topic ----------------------------
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "quote_responses")
+
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "tick_messages")
+
+
+def run_read_quote_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses decoded with a fixed schema."""
+    return quotes.read_quote_responses(_responses(spark, folder)).drop("_rates_object", "body")
+
+
+def run_check_quote_responses(spark: SparkSession, folder: str,
+                              rejects_path: str | None = None) -> DataFrame:
+    """Accepted and rejected responses; rejects are written apart with body and reason."""
+    checked = quotes.check_quote_responses(_responses(spark, folder))
+    rejects_path = rejects_path or fresh_path(spark, "quote-rejects")
+    (checked.where(~F.col("accepted")).select("fetched_at", "run_id", "body", "reason")
+     .write.mode("append").parquet(rejects_path))
+    return checked.select("fetched_at", "run_id", "accepted", "has_rates", "reason")
+
+
+def run_unpivot_quote_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks of every USD-quoted symbol of the accepted responses."""
+    checked = quotes.check_quote_responses(_responses(spark, folder))
+    return quotes.unpivot_quote_rates(checked, metals=None)
+
+
+def run_poll_quotes_to_ticks(spark: SparkSession, folder: str,
+                             metals: str = quotes.DEFAULT_METALS,
+                             out_path: str | None = None) -> DataFrame:
+    """Tick messages of the configured metals, published as text and read back."""
+    out_path = out_path or fresh_path(spark, "poll")
+    ticks, rejects = quotes.poll_quotes_to_ticks(_responses(spark, folder), metals)
+    rejects.write.mode("append").parquet(f"{out_path}/rejects")
+    messages.publish_tick_messages(ticks, path=f"{out_path}/messages")
+    published = spark.read.schema("value string").text(f"{out_path}/messages")
+    return messages.decode_tick_values(published).drop("value")
+
+
+def run_ingest_quotes_to_raw(spark: SparkSession, folder: str,
+                             metals: str = quotes.DEFAULT_METALS,
+                             table_path: str | None = None) -> DataFrame:
+    """Landed responses straight into the raw table (no topic); rerun-safe."""
+    table_path = table_path or fresh_path(spark, "raw-prices")
+    return ingest.ingest_quotes_to_raw(spark, _responses(spark, folder), table_path, metals)
+
+
+def run_read_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records decoded into message fields, undecodable text kept."""
+    return messages.read_tick_messages(_messages(spark, folder))
+
+
+def run_validate_ticks(spark: SparkSession, folder: str,
+                       rejects_path: str | None = None) -> DataFrame:
+    """Valid flag and reject reason of every topic record; rejects written apart."""
+    validated = messages.validate_ticks(_messages(spark, folder))
+    rejects_path = rejects_path or fresh_path(spark, "tick-rejects")
+    (validated.where(~F.col("valid")).select("topic", "partition", "offset", "value", "reason")
+     .write.mode("append").parquet(rejects_path))
+    return validated.select("partition", "offset", "valid", "reason")
+
+
+def run_conform_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid topic records in the stored schema."""
+    conformed = messages.conform_ticks(messages.validate_ticks(_messages(spark, folder)))
+    return conformed.drop("topic")
+
+
+def run_publish_tick_messages(spark: SparkSession, folder: str,
+                              out_path: str | None = None) -> DataFrame:
+    """Every stored tick as a topic message (written as text offline)."""
+    out_path = out_path or fresh_path(spark, "tick-messages")
+    messages.publish_tick_messages(_raw(spark, folder), path=out_path)
+    published = spark.read.schema("value string").text(out_path)
+    return messages.decode_tick_values(published).select("value", "metal", "ingestion_timestamp")
+
+
+# -- stored tables -------------------------------------------------------------
+
+def run_write_raw_prices(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The raw table written partitioned by day and clustered, read back."""
+    path = path or fresh_path(spark, "raw-prices")
+    tables.write_raw_prices(spark, _raw(spark, folder), path)
+    return tables.read_raw_table(spark, path)
+
+
+def run_write_analysis_once(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The analysis rows appended once to a run-date-partitioned table, read back."""
+    path = path or fresh_path(spark, "enriched-analysis")
+    tables.write_analysis_once(spark, _analysis(spark, folder), path)
+    return tables.read_analysis_table(spark, path)
+
+
+def run_stamp_tick_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural-key identifier and stamping time of every stored tick."""
+    return dedup.stamp_tick_ids(_raw(spark, folder))
+
+
+def run_dedup_raw_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per poll of a metal."""
+    return dedup.dedup_raw_ticks(_raw(spark, folder))
+
+
+def run_export_reports_json(spark: SparkSession, folder: str,
+                            base_path: str | None = None) -> DataFrame:
+    """The three analysis reports saved as JSON; what was written."""
+    base_path = base_path or fresh_path(spark, "exports")
+    return exports.export_reports_json(spark, _analysis(spark, folder), base_path)
+
+
+def run_read_report_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of saved report files (multi-line JSON arrays)."""
+    use_utc(spark)
+    return exports.read_report_exports(read_table(spark, folder, "report_exports"))
