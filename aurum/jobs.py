@@ -20,9 +20,12 @@ from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micr
 from aurum.operators import (
     answers, dedup, history, models, prices, prompts, reports, retrieval, signals,
 )
-from aurum.plans import ingest
+from aurum.plans import enrich, ingest
 from aurum.session import fresh_path, use_utc
 from aurum.sources import exports, messages, quotes, read_table, tables
+from aurum import streaming
+from aurum.streaming import ingest as stream_ingest
+from aurum.streaming import live
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,3 +415,114 @@ def run_read_report_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of saved report files (multi-line JSON arrays)."""
     use_utc(spark)
     return exports.read_report_exports(read_table(spark, folder, "report_exports"))
+
+
+# -- analysis runs -------------------------------------------------------------
+
+def run_enrich_session(spark: SparkSession, folder: str, as_of=None,
+                       config: enrich.EnrichConfig | None = None,
+                       table_path: str | None = None) -> DataFrame:
+    """One analysis run at ``as_of`` (stand-in models by default)."""
+    raw = _raw(spark, folder)
+    table_path = table_path or fresh_path(spark, "enriched-analysis")
+    return enrich.enrich_session(spark, raw, read_table(spark, folder, "questions"),
+                                 _session_end(raw, as_of), config, table_path=table_path)
+
+
+def run_enrich_backfill(spark: SparkSession, folder: str,
+                        config: enrich.EnrichConfig | None = None,
+                        table_path: str | None = None) -> DataFrame:
+    """Every half-hourly analysis run of the history in one job."""
+    raw = _raw(spark, folder)
+    table_path = table_path or fresh_path(spark, "enriched-analysis")
+    return enrich.enrich_backfill(spark, raw, read_table(spark, folder, "questions"), config,
+                                  table_path=table_path)
+
+
+def run_rerun_incomplete_runs(spark: SparkSession, folder: str,
+                              config: enrich.EnrichConfig | None = None,
+                              table_path: str | None = None) -> DataFrame:
+    """Complete replacement runs for stored runs with missing answer rows."""
+    raw = _raw(spark, folder)
+    table_path = table_path or fresh_path(spark, "enriched-analysis")
+    return enrich.rerun_incomplete_runs(spark, _analysis(spark, folder), raw,
+                                        read_table(spark, folder, "questions"), config,
+                                        table_path=table_path)
+
+
+# -- streams -------------------------------------------------------------------------
+
+def _stream_raw(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return streaming.stream_table(spark, folder, "raw_prices")
+
+
+def _run_stream(df: DataFrame, write_batch, name: str, spark: SparkSession,
+                output_mode: str = "update") -> None:
+    checkpoint = fresh_path(spark, f"{name}-checkpoint")
+    streaming.drain(df.writeStream.outputMode(output_mode).foreachBatch(write_batch), checkpoint)
+
+
+def run_consume_ticks_to_raw(spark: SparkSession, folder: str,
+                             table_path: str | None = None) -> DataFrame:
+    """The tick topic consumed as a stream into the raw table; the table after draining."""
+    use_utc(spark)
+    base = table_path or fresh_path(spark, "consumed")
+    query = stream_ingest.consume_ticks_to_raw(
+        streaming.stream_table(spark, folder, "tick_messages"), f"{base}/raw_prices",
+        f"{base}/rejects", f"{base}/_checkpoint")
+    query.awaitTermination()
+    return stream_ingest.read_consumed(spark, f"{base}/raw_prices")
+
+
+def run_dedup_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll of a metal passed on once from the tick stream."""
+    use_utc(spark)
+    out = fresh_path(spark, "dedup-stream")
+    deduped = stream_ingest.dedup_tick_stream(streaming.stream_table(spark, folder, "tick_messages"))
+    streaming.drain(deduped.writeStream.format("parquet").option("path", f"{out}/data")
+                    .outputMode("append"), f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/data")
+
+
+def run_stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest tick of each metal, maintained from a stream of stored ticks."""
+    out = fresh_path(spark, "latest-prices")
+    _run_stream(live.latest_prices(_stream_raw(spark, folder)), live.write_latest_prices(out),
+                "latest-prices", spark, "complete")
+    return spark.read.parquet(out)
+
+
+def run_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per 30-minute window, maintained from a stream of stored ticks."""
+    out = fresh_path(spark, "window-counts")
+    _run_stream(live.window_counts(_stream_raw(spark, folder)), live.write_window_counts(out),
+                "window-counts", spark, "complete")
+    return spark.read.parquet(out)
+
+
+def run_stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """First/last price and change of every six-hour session, from a stream."""
+    out = fresh_path(spark, "session-windows")
+    _run_stream(live.slot_state(_stream_raw(spark, folder)), live.write_session_windows(out),
+                "session-windows", spark, "complete")
+    return spark.read.parquet(out)
+
+
+def run_stream_volatility_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes kept correct while ticks stream in, late ones included."""
+    base = fresh_path(spark, "live-spikes")
+    writer = live.write_spike_batch(spark, f"{base}/ticks", f"{base}/tails", f"{base}/spikes")
+    _run_stream(_stream_raw(spark, folder), writer, "live-spikes", spark, "append")
+    return live.read_spikes(spark, f"{base}/spikes")
+
+
+def run_stream_enrichment(spark: SparkSession, folder: str,
+                          config: enrich.EnrichConfig | None = None) -> DataFrame:
+    """Analysis rows written as the stream closes each half-hour session."""
+    base = fresh_path(spark, "live-enrichment")
+    writer = live.write_enrichment_batch(spark, f"{base}/ticks", read_table(spark, folder, "questions"),
+                                         config or enrich.EnrichConfig(), f"{base}/completions",
+                                         f"{base}/enriched_analysis")
+    _run_stream(_stream_raw(spark, folder), writer, "live-enrichment", spark, "append")
+    return tables.read_analysis_table(spark, f"{base}/enriched_analysis")

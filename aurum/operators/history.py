@@ -56,7 +56,11 @@ def session_summary(ticks: DataFrame) -> DataFrame:
 
     Built from slot summaries fanned out to the twelve sessions of each slot.
     """
-    slots = slot_summary(ticks)
+    return sessions_from_slots(slot_summary(ticks))
+
+
+def sessions_from_slots(slots: DataFrame) -> DataFrame:
+    """Combine (metal, slot) summaries into (as_of, metal) session summaries."""
     fanned = slots.select(
         "metal", "first", "last", "tick_count",
         F.explode(F.transform(F.sequence(F.lit(1), F.lit(SLOTS_PER_SESSION)),

@@ -142,7 +142,8 @@ def window_bounds(raw: DataFrame, as_of_us: int, duration_us: int = SESSION_US)
                     "tick_count"))
 
 
-def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
+def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
+                   seed: DataFrame | None = None) -> DataFrame:
     """Add ``prev_price``: the price of the same metal's previous tick, however old.
 
     The window runs per (metal, time segment), so a hot metal's history is
@@ -150,12 +151,19 @@ def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US) -> Da
     of the metal's latest earlier non-empty segment from a carry table with
     one row per (metal, segment); that table is tiny next to the ticks.  The
     join and the window share one hash partitioning on (metal, segment).
+    ``seed`` (metal, seed_price) gives the price before the first tick when
+    only a later part of the history is processed.
     """
     seg = ticks.withColumn("_seg", floor_to(F.col(TS), segment_us))
     carry = (seg.groupBy("metal", "_seg").agg(F.max(_ordered("price_usd")).alias("_last"))
              .withColumn("_carry", F.lag("_last.price_usd")
                          .over(Window.partitionBy("metal").orderBy("_seg")))
-             .select("metal", "_seg", "_carry"))
+             .withColumn("_first_seg", F.min("_seg").over(Window.partitionBy("metal"))))
+    if seed is not None:
+        carry = (carry.join(seed, "metal", "left")
+                 .withColumn("_carry", F.when(F.col("_seg") == F.col("_first_seg"),
+                                              F.col("seed_price")).otherwise(F.col("_carry"))))
+    carry = carry.select("metal", "_seg", "_carry")
     within = Window.partitionBy("metal", "_seg").orderBy(*TICK_ORDER)
     before = F.lag(F.struct("price_usd")).over(within)
     return (seg.join(carry, ["metal", "_seg"])
@@ -169,10 +177,11 @@ def history_ticks(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("metal").isNotNull() & F.col(TS).isNotNull())
 
 
-def tick_change(raw: DataFrame, segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
+def tick_change(raw: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
+                seed: DataFrame | None = None) -> DataFrame:
     """Every tick with its predecessor's price and the unrounded percent change."""
     with_prev = previous_price(history_ticks(raw).select("event_id", "metal", TS, "price_usd"),
-                               segment_us)
+                               segment_us, seed)
     return with_prev.select("event_id", "metal", TS, "price_usd", "prev_price",
                             pct_change(F.col("price_usd"), F.col("prev_price")).alias("pct_change"))
 

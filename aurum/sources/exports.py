@@ -90,3 +90,31 @@ def read_report_exports(exports: DataFrame) -> DataFrame:
                           F.explode(F.when(elements.isNull(), bad).otherwise(good)).alias("r"))
     return rows.select("path", "kind", "r.ok", "r.run_id", "r.run_at", "r.question", "r.answer",
                        "r.data_window_start", "r.data_window_end")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+READ_REPORT_EXPORTS_SQL = r"""
+WITH f AS (
+  SELECT path, regexp_extract(path, 'exports/([^/]+)/', 1) AS kind, content,
+         coalesce(json_valid(content) AND json_type(content) = 'ARRAY'
+                  AND list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                    lambda e: json_type(e) = 'OBJECT')), false) AS ok
+  FROM report_exports),
+e AS (
+  SELECT path, kind, unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS el
+  FROM f WHERE ok)
+SELECT path, kind, true AS ok, el->>'$.run_id' AS run_id,
+       timezone('UTC', strptime(el->>'$.run_at', '%Y-%m-%d %H:%M:%S.%f UTC')) AS run_at,
+       el->>'$.question' AS question,
+       CASE kind WHEN 'momentum' THEN el->>'$.momentum_analysis'
+                 WHEN 'ratio' THEN el->>'$.ratio_analysis' ELSE el->>'$.answer' END AS answer,
+       timezone('UTC', strptime(el->>'$.data_window_start', '%Y-%m-%d %H:%M:%S.%f UTC'))
+         AS data_window_start,
+       timezone('UTC', strptime(el->>'$.data_window_end', '%Y-%m-%d %H:%M:%S.%f UTC'))
+         AS data_window_end
+FROM e
+UNION ALL
+SELECT path, kind, false, NULL, NULL, NULL, NULL, NULL, NULL FROM f WHERE NOT ok
+"""

@@ -126,3 +126,36 @@ SELECT substr(key, 4) AS metal,
        fetched_at AS ingestion_timestamp, run_id AS airflow_run_id
 FROM k WHERE key LIKE 'USD%' AND length(key) > 3
 """
+
+CHECK_QUOTE_RESPONSES_SQL = r"""
+WITH d AS (
+  SELECT fetched_at, run_id, body,
+         coalesce(json_valid(body), false) AND coalesce(left(ltrim(body), 1) = '{', false) AS parsed
+  FROM quote_responses),
+ok AS (
+  SELECT fetched_at, run_id,
+         coalesce(json_type(body, '$.success') = 'BOOLEAN' AND body->>'$.success' = 'true', false)
+           AS accepted,
+         coalesce(json_type(body, '$.rates') = 'OBJECT', false) AS rates_object
+  FROM d WHERE parsed)
+SELECT fetched_at, run_id, accepted, accepted AND rates_object AS has_rates,
+       CASE WHEN accepted THEN NULL ELSE 'not_successful' END AS reason
+FROM ok
+UNION ALL
+SELECT fetched_at, run_id, false, false, 'unparseable' FROM d WHERE NOT parsed
+"""
+
+POLL_QUOTES_TO_TICKS_SQL = r"""
+WITH d AS (SELECT DISTINCT body, fetched_at, run_id FROM quote_responses
+           WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+             AND json_type(body, '$.success') = 'BOOLEAN' AND body->>'$.success' = 'true'),
+m AS (SELECT unnest(['XAU', 'XAG', 'XPT', 'XPD']) AS metal)
+SELECT m.metal, CAST(json_extract(body, '$.rates."USD' || m.metal || '"') AS DOUBLE) AS price_usd,
+       CASE WHEN json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+             AND CAST(body->>'$.timestamp' AS BIGINT) <> 0
+            THEN to_timestamp(CAST(body->>'$.timestamp' AS BIGINT)) END AS api_timestamp,
+       fetched_at AS ingestion_timestamp, run_id AS airflow_run_id
+FROM d, m
+WHERE json_type(body, '$.rates') = 'OBJECT'
+  AND list_contains(json_keys(body, '$.rates'), 'USD' || m.metal)
+"""
