@@ -56,17 +56,23 @@ def fixed_2dp(value: Column) -> Column:
 
 
 def short_decimal(value: Column, digits: int = 3) -> Column:
-    """Shortest text of a value already rounded to ``digits`` places.
+    """Shortest text of a value already rounded to ``digits`` (1 to 3) places.
 
     At least one fractional digit is written (``1.0``, ``-1.25``, ``0.0``);
-    this is how Python prints such a float.  NULL stays NULL.
+    this is how Python prints such a float.  Integer arithmetic only (the
+    scaled value is within a rounding error of an integer).  NULL stays NULL.
     """
     scale = 10 ** digits
-    scaled = F.round(F.abs(value) * F.lit(float(scale))).cast("long")
+    scaled = F.floor(F.abs(value) * F.lit(float(scale)) + F.lit(0.5)).cast("long")
     units = F.floor(scaled / F.lit(scale)).cast("long").cast("string")
-    frac = F.lpad(F.pmod(scaled, F.lit(scale)).cast("string"), digits, "0")
-    frac = F.regexp_replace(frac, "0+$", "")
-    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
+    frac = F.pmod(scaled, F.lit(scale))
+    # Fraction digits without trailing zeros: try 1, 2, ... digits in turn.
+    text = F.lit(None).cast("string")
+    for width in range(digits, 0, -1):
+        step = 10 ** (digits - width)
+        text = F.when(F.pmod(frac, F.lit(step)) == 0,
+                      F.lpad((frac / F.lit(step)).cast("long").cast("string"), width, "0")
+                      ).otherwise(text)
     sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(sign, units, F.lit("."), frac))
+        F.concat(sign, units, F.lit("."), text))

@@ -146,15 +146,21 @@ def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
                    seed: DataFrame | None = None) -> DataFrame:
     """Add ``prev_price``: the price of the same metal's previous tick, however old.
 
-    The window runs per (metal, time segment), so a hot metal's history is
-    spread over many tasks.  The first tick of a segment takes the last price
-    of the metal's latest earlier non-empty segment from a carry table with
-    one row per (metal, segment); that table is tiny next to the ticks.  The
-    join and the window share one hash partitioning on (metal, segment).
-    ``seed`` (metal, seed_price) gives the price before the first tick when
-    only a later part of the history is processed.
+    Exact copies of a row are first collapsed into one row with a count, in
+    a partial aggregate before any shuffle, so a tick repeated very many
+    times costs one row downstream; the copies come back at the end, each
+    after the first having the copy before it (the same price) as
+    predecessor.  The window then runs per (metal, time segment), so a hot
+    metal's history is spread over many tasks.  The first tick of a segment
+    takes the last price of the metal's latest earlier non-empty segment
+    from a carry table with one row per (metal, segment); that table is tiny
+    next to the ticks.  The join and the window share one hash partitioning
+    on (metal, segment).  ``seed`` (metal, seed_price) gives the price before
+    the first tick when only a later part of the history is processed.
     """
-    seg = ticks.withColumn("_seg", floor_to(F.col(TS), segment_us))
+    columns = ticks.columns
+    distinct = ticks.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    seg = distinct.withColumn("_seg", floor_to(F.col(TS), segment_us))
     carry = (seg.groupBy("metal", "_seg").agg(F.max(_ordered("price_usd")).alias("_last"))
              .withColumn("_carry", F.lag("_last.price_usd")
                          .over(Window.partitionBy("metal").orderBy("_seg")))
@@ -164,12 +170,14 @@ def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
                  .withColumn("_carry", F.when(F.col("_seg") == F.col("_first_seg"),
                                               F.col("seed_price")).otherwise(F.col("_carry"))))
     carry = carry.select("metal", "_seg", "_carry")
-    within = Window.partitionBy("metal", "_seg").orderBy(*TICK_ORDER)
+    within = Window.partitionBy("metal", "_seg").orderBy(*TICK_ORDER, "price_usd")
     before = F.lag(F.struct("price_usd")).over(within)
-    return (seg.join(carry, ["metal", "_seg"])
-            .withColumn("prev_price", F.when(before.isNull(), F.col("_carry"))
-                        .otherwise(before["price_usd"]))
-            .drop("_seg", "_carry"))
+    first_copy = F.when(before.isNull(), F.col("_carry")).otherwise(before["price_usd"])
+    linked = seg.join(carry, ["metal", "_seg"]).withColumn("_prev", first_copy)
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
+    return (linked.select(*columns, "_prev", "price_usd", copies)
+            .select(*columns, F.when(F.col("_copy") == 1, F.col("_prev"))
+                    .otherwise(F.col("price_usd")).alias("prev_price")))
 
 
 def history_ticks(raw: DataFrame) -> DataFrame:

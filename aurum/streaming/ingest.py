@@ -38,7 +38,7 @@ def write_tick_batch(table_path: str, rejects_path: str):
             ticks = (stamp_ticks(conform_ticks(validated))
                      .select(*RAW_PRICE_COLUMNS, "ingestion_date")
                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            _overwrite_batch(ticks.repartitionByRange("ingestion_date", "metal", "ingestion_timestamp")
+            _overwrite_batch(ticks.hint("rebalance", "ingestion_date")
                              .sortWithinPartitions("ingestion_date", "metal", "ingestion_timestamp"),
                              table_path, ["ingestion_date", "batch_id"])
             rejects = (validated.where(~F.col("valid"))

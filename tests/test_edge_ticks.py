@@ -124,3 +124,15 @@ def test_segmented_lag_equals_plain_lag_across_segments(spark):
     ordered = sorted(rows, key=lambda r: (r[3], r[0]))
     want = {r[0]: (ordered[i - 1][2] if i else None) for i, r in enumerate(ordered)}
     assert got == want
+
+
+def test_repeated_copies_keep_their_rows_and_predecessors(spark):
+    rows = [("a", "XAU", 1000.0, "2026-01-05 06:00")] + \
+        [("b", "XAU", 1010.0, "2026-01-05 06:05")] * 50 + [("c", "XAU", 1010.5, "2026-01-05 06:10")]
+    changes = prices.tick_change(raw_frame(spark, rows)).collect()
+    copies = [r for r in changes if r.event_id == "b"]
+    assert len(changes) == 52 and len(copies) == 50
+    assert sorted(r.prev_price for r in copies) == [1000.0] + [1010.0] * 49
+    assert [r.prev_price for r in changes if r.event_id == "c"] == [1010.0]
+    spikes = prices.volatility_spikes(raw_frame(spark, rows)).collect()
+    assert [(r.price_usd, r.pct_change) for r in spikes] == [(1010.0, 1.0)]
