@@ -101,9 +101,12 @@ def half_session_momentum(raw: DataFrame, as_of_us: int) -> DataFrame:
 def momentum_label_history(raw: DataFrame) -> DataFrame:
     """The momentum label of every metal in every half-hourly session.
 
-    Per-session midpoints come from slot bounds (one small row per session);
-    ticks are fanned out to their twelve sessions, joined to the midpoints
-    and reduced by a partial aggregate, so the fan-out is never shuffled.
+    A session's pivot is its last tick at or before the midpoint.  It is
+    assembled from two small parts instead of copying every tick into its
+    twelve sessions: the last tick of each whole slot before the midpoint's
+    slot (from per-slot summaries fanned out to sessions), and the ticks of
+    the midpoint's own slot up to the midpoint (each tick joins only the
+    sessions whose midpoint falls in its slot, usually one).
     """
     rows = raw.where(F.col(TS).isNotNull())
     slots = rows.groupBy(floor_to(F.col(TS), SCHEDULE_US).alias("slot")).agg(
@@ -112,11 +115,26 @@ def momentum_label_history(raw: DataFrame) -> DataFrame:
                 F.sequence(F.lit(1), F.lit(SLOTS_PER_SESSION)),
                 lambda j: F.timestamp_micros(F.col("slot") + j.cast("long") * F.lit(SCHEDULE_US))))
                 .alias("as_of"))
-            .groupBy("as_of").agg(_midpoint(F.min("lo"), F.max("hi")).alias("mid")))
+            .groupBy("as_of").agg(_midpoint(F.min("lo"), F.max("hi")).alias("mid"))
+            .withColumn("mid_slot", floor_to(F.col("mid"), SCHEDULE_US)))
     ticks = (history_ticks(raw).select("event_id", "metal", "price_usd", TS)
-             .withColumn("as_of", F.explode(session_ends(F.col(TS))))
-             .join(mids, "as_of"))
-    return _momentum(_halves(ticks, ["as_of"]), ["as_of"])
+             .withColumn("slot", floor_to(F.col(TS), SCHEDULE_US)))
+    tick = F.struct(*TICK_ORDER, "price_usd")
+    per_slot = ticks.groupBy("metal", "slot").agg(F.min(tick).alias("first"),
+                                                  F.max(tick).alias("last"))
+    fanned = per_slot.withColumn("as_of", F.explode(F.transform(
+        F.sequence(F.lit(1), F.lit(SLOTS_PER_SESSION)),
+        lambda j: F.timestamp_micros(F.col("slot") + j.cast("long") * F.lit(SCHEDULE_US)))))
+    ends = (fanned.join(mids.select("as_of", "mid_slot"), "as_of")
+            .groupBy("as_of", "metal")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.max(F.when(F.col("slot") < F.col("mid_slot"), F.col("last"))).alias("before")))
+    in_mid_slot = (ticks.join(mids.select("as_of", "mid", F.col("mid_slot").alias("slot")), "slot")
+                   .where(F.col(TS) <= F.col("mid"))
+                   .groupBy("as_of", "metal").agg(F.max(tick).alias("at_mid")))
+    halves = (ends.join(in_mid_slot, ["as_of", "metal"], "left")
+              .withColumn("pivot", F.greatest("before", "at_mid")))
+    return _momentum(halves, ["as_of"])
 
 
 # -- decoupling and sentiment ------------------------------------------------
