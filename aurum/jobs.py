@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micros
 from aurum.operators import (
-    answers, dedup, history, models, prices, prompts, reports, retrieval, signals,
+    answers, checks, dedup, history, models, prices, prompts, reports, retrieval, signals,
 )
 from aurum.plans import enrich, ingest
 from aurum.session import fresh_path, use_utc
@@ -526,3 +526,15 @@ def run_stream_enrichment(spark: SparkSession, folder: str,
                                          f"{base}/enriched_analysis")
     _run_stream(_stream_raw(spark, folder), writer, "live-enrichment", spark, "append")
     return tables.read_analysis_table(spark, f"{base}/enriched_analysis")
+
+
+# -- answer checks ---------------------------------------------------------------------
+
+def run_momentum_answer_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored momentum answers against the computed momentum of gold."""
+    return checks.momentum_answer_check(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_ratio_answer_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ratio answers against silver's computed strength."""
+    return checks.ratio_answer_check(_analysis(spark, folder), _raw(spark, folder))
