@@ -149,11 +149,13 @@ def _decoupling(changes: DataFrame, keys: list[str], metals: tuple[str, ...],
     gold = metals[0] if metals else "XAU"
     c = F.col("session_pct_change").cast("decimal(24,3)")
     group = changes.select(*keys, "metal", F.col("session_pct_change"), c.alias("c"))
-    totals = group.groupBy(*keys).agg(
-        F.sum("c").alias("s_all"), F.count("c").alias("n_all"),
-        F.max(F.when(F.col("metal") == gold, F.col("c"))).alias("c_gold"),
-        F.max(F.when(F.col("metal") == gold, F.lit(1))).alias("has_gold"))
-    joined = group.join(totals, keys)
+    # A session's group is its listed metals only, so this window holds at
+    # most len(metals) rows per session.
+    session = Window.partitionBy(*keys)
+    joined = group.select(
+        "*", F.sum("c").over(session).alias("s_all"), F.count("c").over(session).alias("n_all"),
+        F.max(F.when(F.col("metal") == gold, F.col("c"))).over(session).alias("c_gold"),
+        F.max(F.when(F.col("metal") == gold, F.lit(1))).over(session).alias("has_gold"))
     s_peer = F.col("s_all") - F.coalesce(F.col("c"), F.lit(0).cast("decimal(24,3)"))
     n_peer = F.col("n_all") - F.when(F.col("c").isNotNull(), 1).otherwise(0)
     peer = F.when(n_peer > 0, (s_peer.cast("double") / n_peer.cast("double")))
@@ -178,10 +180,9 @@ def decoupling_sentiment(raw: DataFrame, as_of_us: int, band: float = DEFAULT_BA
                          metals: tuple[str, ...] = DEFAULT_METALS) -> DataFrame:
     """Metals moving against the others in the session, and the risk mood read from gold."""
     ends = metal_ends(session_ticks(raw, as_of_us).where(F.col("metal").isin(list(metals))))
-    changes = ends.select(instant(as_of_us).alias("as_of"), "metal", round_half_away(
+    changes = ends.select("metal", round_half_away(
         pct_change(F.col("last.price_usd"), F.col("first.price_usd")), 3).alias("session_pct_change"))
-    # Totals are one row per session end, so this join pairs each metal with one row.
-    return _decoupling(changes, ["as_of"], metals, band).drop("as_of")
+    return _decoupling(changes, [], metals, band)
 
 
 def sentiment_history(raw: DataFrame, band: float = DEFAULT_BAND,
