@@ -70,3 +70,37 @@ def test_embedding_is_per_distinct_text(spark):
                                "chunk_id string, text string")
     got = {r.chunk_id: r.embedding for r in models.embed_texts(df, models.TokenHashEmbedder()).collect()}
     assert got["c1"] == got["c2"] and len(got["c3"]) == 16 and got["c1"] != got["c3"]
+
+
+def test_rerun_replaces_incomplete_runs_with_complete_ones(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    raw = read_table(spark, folder, "raw_prices")
+    questions = read_table(spark, folder, "questions")
+    # Stored runs made up for the test: one complete, one with two rows, at gated session ends.
+    ends = [r.as_of for r in enrich.session_facts(raw).where(F.col("fresh_rows") > 0)
+            .orderBy("as_of").limit(2).collect()]
+    qs = [r.question for r in questions.orderBy("question_no").collect()]
+    rows = [("full", ends[0], q, "x", ends[0], ends[0]) for q in qs] + \
+        [("partial", ends[1], q, "y", ends[1], ends[1]) for q in qs[:2]]
+    analysis = spark.createDataFrame(rows, "run_id string, run_at timestamp, question string, "
+                                           "answer string, data_window_start timestamp, "
+                                           "data_window_end timestamp")
+    table = fresh_path(spark, "test-rerun")
+    fresh = enrich.rerun_incomplete_runs(spark, analysis, raw, questions, table_path=table).collect()
+    assert {r.replaced_run_id for r in fresh} == {"partial"}
+    assert sorted(r.question_no for r in fresh) == [1, 2, 3, 4, 5]
+    stored = read_analysis_table(spark, table)
+    assert stored.where(F.col("run_id") == "partial").count() == 0
+    assert stored.where(F.col("run_id") == "full").count() == 5 and stored.count() == 10
+
+
+def test_live_enrichment_equals_the_backfill_of_closed_sessions(spark, data_root):
+    from aurum import jobs
+    folder = f"{data_root}/sf0.001"
+    live_rows = jobs.run_stream_enrichment(spark, folder)
+    back = jobs.run_enrich_backfill(spark, folder)
+    newest = read_table(spark, folder, "raw_prices").agg(F.max("ingestion_timestamp")).first()[0]
+    closed = back.where(F.col("as_of") <= F.lit(newest))
+    cols = ["run_id", "question", "answer", "data_window_start", "data_window_end"]
+    assert live_rows.select(*cols).exceptAll(closed.select(*cols)).count() == 0
+    assert live_rows.count() == closed.count()
