@@ -70,14 +70,21 @@ def read_consumed(spark, table_path: str) -> DataFrame:
     return spark.read.schema(STREAM_RAW_SCHEMA).parquet(table_path).drop("batch_id")
 
 
-def dedup_tick_stream(source: DataFrame) -> DataFrame:
+def dedup_tick_stream(source: DataFrame, watermark: str | None = None) -> DataFrame:
     """Valid, conformed records with each natural key passed on once.
 
-    No watermark: a key is remembered for as long as the query lives, so a
-    record however late never emits its key twice.  The state holds one
+    Without ``watermark`` a key is remembered for as long as the query lives,
+    so a record however late never emits its key twice; the state holds one
     entry per poll and metal and is kept in the RocksDB state store, on disk.
+    With ``watermark`` (for example ``"2 days"``) keys are forgotten once the
+    event time has moved that far past them, which bounds the state; a copy
+    arriving later than that is passed on again.
     """
     conformed = conform_ticks(validate_ticks(source))
-    return (conformed.dropDuplicates(NATURAL_KEY)
-            .select("partition", "offset", "metal", "price_usd", "ingestion_timestamp",
-                    "airflow_run_id"))
+    if watermark:
+        deduped = (conformed.withWatermark("ingestion_timestamp", watermark)
+                   .dropDuplicatesWithinWatermark(NATURAL_KEY))
+    else:
+        deduped = conformed.dropDuplicates(NATURAL_KEY)
+    return deduped.select("partition", "offset", "metal", "price_usd", "ingestion_timestamp",
+                          "airflow_run_id")

@@ -69,3 +69,17 @@ def test_spikes_stay_correct_when_a_late_batch_arrives(spark, sf001):
     write(raw.where(F.col("processed_at") < cut), 1)    # then the older, late rows
     got = live.read_spikes(spark, f"{base}/spikes")
     assert same_rows(got.collect(), prices.volatility_spikes(raw).collect())
+
+
+def test_dedup_stream_with_a_watermark_bounds_state(spark, sf001):
+    out = fresh_path(spark, "test-dedup-watermark")
+    source = streaming.stream_table(spark, sf001, "tick_messages")
+    deduped = stream_ingest.dedup_tick_stream(source, watermark="2 days")
+    streaming.drain(deduped.writeStream.format("parquet").option("path", f"{out}/data")
+                    .outputMode("append"), f"{out}/_checkpoint")
+    got = spark.read.parquet(f"{out}/data")
+    keys = ["metal", "ingestion_timestamp", "airflow_run_id"]
+    # One batch: every key with an event time is emitted exactly once.
+    want = (messages.conform_ticks(messages.validate_ticks(read_table(spark, sf001, "tick_messages")))
+            .where(F.col("ingestion_timestamp").isNotNull()).select(*keys).distinct().count())
+    assert got.where(F.col("ingestion_timestamp").isNotNull()).count() == want
