@@ -105,6 +105,11 @@ def run_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.snapshot_history(_raw(spark, folder))
 
 
+def run_session_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the four metals each half-hourly session has ticks for."""
+    return history.session_coverage(_raw(spark, folder))
+
+
 def run_freshness_gate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which scheduled runs had fresh ticks, over all history."""
     return history.freshness_gate_history(_raw(spark, folder))

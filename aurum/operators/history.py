@@ -93,6 +93,33 @@ def snapshot_history(raw: DataFrame) -> DataFrame:
             .withColumn("trend_icon", trend_icon(F.col("session_pct_change"))))
 
 
+def session_coverage(raw: DataFrame, metals: tuple[str, ...] = ("XAU", "XAG", "XPT", "XPD")
+                     ) -> DataFrame:
+    """For every session with rows: which listed metals have ticks and which have none.
+
+    Tells a thin session (a poller missing a metal) apart from a quiet
+    market.  Built from one row per (listed metal, slot); the per-session
+    sets are bounded by the metal list.
+    """
+    listed = list(metals)
+    rows = raw.where(F.col(TS).isNotNull())
+    slots = rows.groupBy(floor_to(F.col(TS), SCHEDULE_US).alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(F.col("metal").isin(listed), F.col("metal"))).alias("present"))
+    fanned = slots.select("n", "present", F.explode(F.transform(
+        F.sequence(F.lit(1), F.lit(SLOTS_PER_SESSION)),
+        lambda j: F.timestamp_micros(F.col("slot") + j.cast("long") * F.lit(SCHEDULE_US))))
+        .alias("as_of"))
+    per_session = fanned.groupBy("as_of").agg(
+        F.sum("n").alias("session_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("present")))).alias("present"))
+    wanted = F.array(*[F.lit(m) for m in listed])
+    return per_session.select("as_of", "session_rows", "present",
+                              F.array_sort(F.array_except(wanted, F.col("present"))).alias("missing"),
+                              (F.size(F.array_except(wanted, F.col("present"))) == 0)
+                              .alias("complete"))
+
+
 def freshness_gate_history(raw: DataFrame) -> DataFrame:
     """For every session with rows: its row count and the 30-minute gate.
 
@@ -158,6 +185,21 @@ SELECT as_of, metal, price_usd, session_pct_change, ingestion_timestamp,
 FROM c
 """
 
+SESSION_COVERAGE_SQL = f"""
+WITH {_SESSION_TICKS_CTE},
+s AS (
+  SELECT as_of, count(*) AS session_rows,
+         coalesce(list_sort(list(DISTINCT metal) FILTER (WHERE metal IN ('XAU', 'XAG', 'XPT', 'XPD'))),
+                  []::VARCHAR[]) AS present
+  FROM t GROUP BY as_of)
+SELECT as_of, session_rows, present,
+       list_sort(list_filter(['XAU', 'XAG', 'XPT', 'XPD'], lambda m: NOT list_contains(present, m)))
+         AS missing,
+       len(list_filter(['XAU', 'XAG', 'XPT', 'XPD'], lambda m: NOT list_contains(present, m))) = 0
+         AS complete
+FROM s
+"""
+
 FRESHNESS_GATE_HISTORY_SQL = f"""
 WITH {_SESSION_TICKS_CTE}
 SELECT as_of, count(*) AS session_rows, count(*) FILTER (WHERE j = 1) AS row_count,
