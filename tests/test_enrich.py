@@ -104,3 +104,22 @@ def test_live_enrichment_equals_the_backfill_of_closed_sessions(spark, data_root
     cols = ["run_id", "question", "answer", "data_window_start", "data_window_end"]
     assert live_rows.select(*cols).exceptAll(closed.select(*cols)).count() == 0
     assert live_rows.count() == closed.count()
+
+
+def test_live_enrichment_in_two_batches(spark, data_root):
+    from aurum.streaming import live
+    folder = f"{data_root}/sf0.001"
+    raw = read_table(spark, folder, "raw_prices")
+    questions = read_table(spark, folder, "questions")
+    base = fresh_path(spark, "test-live-two")
+    write = live.write_enrichment_batch(spark, f"{base}/ticks", questions, enrich.EnrichConfig(),
+                                        f"{base}/completions", f"{base}/analysis")
+    cut = F.to_timestamp(F.lit("2026-04-20 00:00:00"))
+    write(raw.where(F.col("ingestion_timestamp") < cut), 0)
+    write(raw.where((F.col("ingestion_timestamp") >= cut) | F.col("ingestion_timestamp").isNull()), 1)
+    got = read_analysis_table(spark, f"{base}/analysis")
+    newest = raw.agg(F.max("ingestion_timestamp")).first()[0]
+    want = enrich.enrich_backfill(spark, raw, questions).where(F.col("as_of") <= F.lit(newest))
+    cols = ["run_id", "question", "answer", "data_window_start", "data_window_end"]
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
