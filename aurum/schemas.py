@@ -8,9 +8,8 @@ stored shape (the column comes back null).
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, DateType, DoubleType, FloatType,
-    IntegerType, LongType, MapType, StringType, StructField, StructType,
-    TimestampType,
+    ArrayType, BinaryType, BooleanType, DoubleType, FloatType, IntegerType, LongType,
+    MapType, StringType, StructField, StructType, TimestampType,
 )
 
 
@@ -86,7 +85,7 @@ REPORT_RECORD = _schema(
     ("ratio_analysis", StringType()))
 
 __all__ = [
-    "ANALYSIS_COLUMNS", "CHUNK_VECTORS", "COMPLETIONS", "DateType", "ENRICHED_ANALYSIS",
+    "ANALYSIS_COLUMNS", "CHUNK_VECTORS", "COMPLETIONS", "ENRICHED_ANALYSIS",
     "QUERY_VECTORS", "QUESTIONS", "QUOTE_BODY", "QUOTE_RESPONSES", "RAW_PRICES",
     "RAW_PRICE_COLUMNS", "REPORT_EXPORTS", "REPORT_RECORD", "TABLES", "TICK_MESSAGE",
     "TICK_MESSAGES",

@@ -161,3 +161,31 @@ def test_validation_matches_python_json(spark, request, folder):
         else:
             want = None
         assert got[(r.partition, r.offset)] == want, r.value[:200]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_response_decoding_matches_python_json(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    responses = read_table(spark, path, "quote_responses")
+    got = quotes.read_quote_responses(responses).select(
+        "body", "parsed", "success", "epoch_seconds", "rates").collect()
+    for r in got:
+        try:
+            obj = json.loads(r.body)
+        except (TypeError, ValueError):
+            obj = None
+        if not isinstance(obj, dict):
+            assert (r.parsed, r.success, r.epoch_seconds, r.rates) == (False, None, None, None)
+            continue
+        assert r.parsed is True
+        success = obj.get("success")
+        assert r.success == (success if isinstance(success, bool) else None)
+        stamp = obj.get("timestamp")
+        want_ts = stamp if isinstance(stamp, int) and not isinstance(stamp, bool) else None
+        assert r.epoch_seconds == want_ts
+        rates = obj.get("rates")
+        if isinstance(rates, dict) and all(v is None or isinstance(v, (int, float))
+                                           for v in rates.values()):
+            assert r.rates == {k: (None if v is None else float(v)) for k, v in rates.items()}
+        elif rates is None:
+            assert r.rates is None
