@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aurum.schemas import TABLES
+from aurum.session import is_directory
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder's ``<name>.parquet`` read as a file stream with its declared schema."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A folder's ``<name>.parquet`` read as a file stream with its declared schema.
+
+    The table may be a single file or a directory of part files; new files
+    arriving in the directory are picked up by later micro-batches.
+    """
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    target = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, target):
+        return reader.parquet(target)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:

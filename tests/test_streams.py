@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from aurum import jobs, streaming
@@ -83,3 +85,46 @@ def test_dedup_stream_with_a_watermark_bounds_state(spark, sf001):
     want = (messages.conform_ticks(messages.validate_ticks(read_table(spark, sf001, "tick_messages")))
             .where(F.col("ingestion_timestamp").isNotNull()).select(*keys).distinct().count())
     assert got.where(F.col("ingestion_timestamp").isNotNull()).count() == want
+
+
+def test_live_views_over_many_batches_arriving_out_of_order(spark, sf001):
+    # The raw table split into files by a hash of the row, so each micro-batch
+    # mixes old and new ticks and later batches carry late ones.
+    raw = read_table(spark, sf001, "raw_prices")
+    base = fresh_path(spark, "test-batches")
+    (raw.withColumn("_part", F.abs(F.xxhash64("event_id", "processed_at")) % 4)
+     .repartition(4, "_part").drop("_part").write.parquet(f"{base}/raw_prices.parquet"))
+    stream = streaming.stream_table(spark, base, "raw_prices", max_files_per_trigger=1)
+    out = fresh_path(spark, "test-batches-out")
+    streaming.drain(live.slot_state(stream).writeStream.outputMode("complete")
+                    .foreachBatch(live.write_session_windows(f"{out}/sessions")), f"{out}/c1")
+    streaming.drain(live.latest_prices(streaming.stream_table(
+        spark, base, "raw_prices", max_files_per_trigger=1)).writeStream.outputMode("complete")
+        .foreachBatch(live.write_latest_prices(f"{out}/latest")), f"{out}/c2")
+    streaming.drain(streaming.stream_table(spark, base, "raw_prices", max_files_per_trigger=1)
+                    .writeStream.foreachBatch(live.write_spike_batch(
+                        spark, f"{out}/ticks", f"{out}/tails", f"{out}/spikes")), f"{out}/c3")
+    files = [f for f in os.listdir(f"{base}/raw_prices.parquet") if f.endswith(".parquet")]
+    progress = spark.read.parquet(f"{out}/ticks").select("batch_id").distinct().count()
+    assert progress == len(files) >= 2
+    assert same_rows(spark.read.parquet(f"{out}/sessions").collect(),
+                     jobs.run_stream_session_windows(spark, sf001).collect())
+    assert same_rows(spark.read.parquet(f"{out}/latest").collect(),
+                     prices.latest_tick(raw).select("metal", "event_id", "price_usd",
+                                                    "ingestion_timestamp").collect())
+    assert same_rows(live.read_spikes(spark, f"{out}/spikes").collect(),
+                     prices.volatility_spikes(raw).collect())
+
+
+def test_consumer_over_many_batches_and_a_restart(spark, odd):
+    topic = read_table(spark, odd, "tick_messages")
+    base = fresh_path(spark, "test-consume-batches")
+    topic.repartition(3).write.parquet(f"{base}/in/tick_messages.parquet")
+    args = (f"{base}/raw", f"{base}/rejects", f"{base}/_checkpoint")
+    for _ in range(2):
+        source = streaming.stream_table(spark, f"{base}/in", "tick_messages", max_files_per_trigger=1)
+        stream_ingest.consume_ticks_to_raw(source, *args).awaitTermination()
+    table = stream_ingest.read_consumed(spark, f"{base}/raw")
+    valid = messages.validate_ticks(topic).where("valid")
+    assert table.count() == valid.count()
+    assert spark.read.parquet(f"{base}/raw").select("batch_id").distinct().count() >= 2
