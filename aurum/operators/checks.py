@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from aurum.functions.time import SCHEDULE_US, floor_to
 from aurum.operators.reports import MOMENTUM_MARKER, RATIO_PATTERN
-from aurum.operators.signals import momentum_label_history, ratio_trajectory_history
+from aurum.operators.signals import (
+    MOMENTUM_LABEL_HISTORY_SQL, RATIO_TRAJECTORY_HISTORY_SQL, momentum_label_history,
+    ratio_trajectory_history,
+)
 
 # Answer words that name each momentum label, and each silver-strength label.
 MOMENTUM_WORDS = (("ACCELERATING", "accelerat"), ("COOLING", "cool"), ("STEADY", "steady"))
@@ -67,3 +70,54 @@ def ratio_answer_check(analysis: DataFrame, raw: DataFrame) -> DataFrame:
     labels = (path.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
               .select("as_of", F.col("b_strength").alias("computed")))
     return _check(answers, labels, RATIO_WORDS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), built on the history queries' SQL.
+
+def _verdict_sql(words: tuple[tuple[str, str], ...]) -> str:
+    named = ", ".join(f"CASE WHEN contains(lower(coalesce(a.answer, '')), '{w}') THEN '{label}' END"
+                      for label, w in words)
+    return f"""
+  SELECT a.run_id, a.run_at, a.as_of, c.computed,
+         list_filter([{named}], lambda x: x IS NOT NULL) AS named
+  FROM a LEFT JOIN c ON a.as_of = c.as_of"""
+
+
+def _final_sql() -> str:
+    return """
+SELECT run_id, run_at, as_of, computed, named,
+       CASE WHEN computed IS NULL THEN 'not_computed' WHEN len(named) = 0 THEN 'no_label'
+            WHEN len(named) > 1 THEN 'ambiguous' WHEN list_contains(named, computed) THEN 'agrees'
+            ELSE 'contradicts' END AS verdict
+FROM v"""
+
+
+def _answers_sql(condition: str) -> str:
+    return f"""a AS (
+  SELECT run_id, run_at, answer, to_timestamp(floor(epoch(run_at) / 1800) * 1800) AS as_of
+  FROM enriched_analysis WHERE {condition})"""
+
+
+def _momentum_sql() -> str:
+    return f"""
+WITH m AS ({MOMENTUM_LABEL_HISTORY_SQL}),
+c AS (SELECT as_of, momentum AS computed FROM m WHERE metal = 'XAU'),
+{_answers_sql("question LIKE '%momentum accelerating or cooling%'")},
+v AS ({_verdict_sql(MOMENTUM_WORDS)})
+{_final_sql()}
+"""
+
+
+def _ratio_sql() -> str:
+    return f"""
+WITH r AS ({RATIO_TRAJECTORY_HISTORY_SQL}),
+c AS (SELECT as_of, arg_max(b_strength, bucket_start) AS computed FROM r GROUP BY as_of),
+{_answers_sql("question LIKE '%XAU/XAG%ratio%'")},
+v AS ({_verdict_sql(RATIO_WORDS)})
+{_final_sql()}
+"""
+
+
+MOMENTUM_ANSWER_CHECK_SQL = _momentum_sql()
+RATIO_ANSWER_CHECK_SQL = _ratio_sql()
