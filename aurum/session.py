@@ -89,26 +89,33 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Make this package importable in Python workers of a local session.
 
     Operators that run Python code in tasks (pandas UDFs, ``mapInPandas``)
-    call this.  Deployments that install the package on every node do not
-    need it; otherwise the package is zipped on the driver and distributed
-    with ``addPyFile``.
+    call this.  On a cluster the package is expected on the executors
+    already (installed, or passed with ``--py-files``), so nothing is done.
+    In local mode the workers start from the driver's working directory;
+    only if the package is not importable from there (nor from PYTHONPATH)
+    is it zipped once and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    visible = [os.getcwd()] + os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if any(p and os.path.abspath(p) == parent for p in visible):
+        _SHIPPED.add(app)
         return
     import zipfile
 
-    root = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="aurum-code-")
     archive = os.path.join(staging, "aurum.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("aurum", os.path.relpath(full, root)))
     sc.addPyFile(archive)

@@ -13,6 +13,7 @@ from tests.conftest import canon, raw_frame, ts
 
 AS_OF = to_micros("2026-01-05 12:00:00")
 
+# Ticks made up for the test, one per case.
 EDGE = [
     ("e01", "XAU", 1000.0, "2026-01-05 05:55"),  # outside the session, W2's predecessor
     ("e02", "XAU", 2000.0, "2026-01-05 06:00"),  # on the inclusive bound
