@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.text import strip
+from aurum.operators.sizing import DEFAULT_BROADCAST_ROWS
 from aurum.schemas import ANALYSIS_COLUMNS
 
 # Text that identifies the momentum question and the ratio question.
@@ -63,12 +64,14 @@ def rag_quality_monitor_strict(analysis: DataFrame, questions: DataFrame) -> Dat
 
     A question counts as answered when the run has a row for its exact text
     whose answer, stripped of white space, is not 'N/A'.  The question set
-    is a small fixed table, so it is broadcast to mark current questions.
+    is counted first; within the broadcast bound it is shipped to every
+    task to mark current questions, beyond it the semi join shuffles.
     """
     current = questions.select("question").distinct()
     n_questions = current.count()
+    marker = F.broadcast(current) if n_questions <= DEFAULT_BROADCAST_ROWS else current
     answered = (analysis.where(strip(F.col("answer")) != F.lit("N/A"))
-                .join(F.broadcast(current), "question", "left_semi")
+                .join(marker, "question", "left_semi")
                 .groupBy("run_id").agg(F.count_distinct("question").alias("completed_questions")))
     runs = analysis.groupBy("run_id").agg(F.min("run_at").alias("run_at"))
     completed = F.coalesce(F.col("completed_questions"), F.lit(0)).cast("long")
