@@ -17,7 +17,7 @@ MINUTE_US = 60 * MICROS_PER_SECOND
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
-# The reference schedule: sessions of six hours, analysed every 30 minutes,
+# The analysis schedule: sessions of six hours, analysed every 30 minutes,
 # gated on ticks of the last 30 minutes, spikes bucketed by 5 minutes.
 SESSION_US = 6 * HOUR_US
 SCHEDULE_US = 30 * MINUTE_US

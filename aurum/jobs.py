@@ -202,7 +202,7 @@ def run_rag_quality_monitor_strict(spark: SparkSession, folder: str) -> DataFram
 # -- answers -------------------------------------------------------------------
 
 def run_split_answers_positional(spark: SparkSession, folder: str) -> DataFrame:
-    """Completions cut the original way, pieces numbered by position."""
+    """Completions cut at every number marker, pieces numbered by position."""
     use_utc(spark)
     return answers.split_answers_positional(read_table(spark, folder, "completions"))
 

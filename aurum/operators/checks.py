@@ -73,7 +73,7 @@ def ratio_answer_check(analysis: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), built on the history queries' SQL.
+# Equivalent SQL (DuckDB), used by the tests, built on the history queries' SQL.
 
 def _verdict_sql(words: tuple[tuple[str, str], ...]) -> str:
     named = ", ".join(f"CASE WHEN contains(lower(coalesce(a.answer, '')), '{w}') THEN '{label}' END"

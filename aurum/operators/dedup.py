@@ -64,7 +64,7 @@ def merge_new_ticks(spark: SparkSession, batch: DataFrame, target_path: str) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB), used by the tests.
 
 DEDUP_RAW_TICKS_SQL = """
 SELECT event_id, metal, price_usd, api_timestamp, ingestion_timestamp, processed_at, airflow_run_id

@@ -140,7 +140,7 @@ def freshness_gate_history(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Sessions are enumerated from each tick's slot.
+# Equivalent SQL (DuckDB), used by the tests.  Sessions are enumerated from each tick's slot.
 
 _SESSION_TICKS_CTE = """t AS (
   SELECT r.*, s.j,

@@ -208,7 +208,8 @@ def volatility_spikes(raw: DataFrame, threshold: float = 0.3,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).  The
+# Equivalent SQL (DuckDB, tables registered as views under their names), used by
+# the tests.  The
 # session end is the half-hour that closes the newest tick, as in the jobs.
 
 AS_OF_CTE = """p AS (

@@ -83,7 +83,7 @@ def rag_quality_monitor_strict(analysis: DataFrame, questions: DataFrame) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB), used by the tests.
 
 LATEST_SESSION_RESULTS_SQL = """
 SELECT run_id, run_at, question, answer, data_window_start, data_window_end

@@ -26,7 +26,7 @@ from aurum.operators.prices import (
     session_ticks, volatility_spikes,
 )
 
-# The reference's four metals: gold, silver, platinum, palladium.
+# The default metals: gold, silver, platinum, palladium.
 DEFAULT_METALS = ("XAU", "XAG", "XPT", "XPD")
 DEFAULT_BAND = 0.3
 
@@ -271,7 +271,7 @@ def spike_coordination(raw: DataFrame, metals: tuple[str, ...] = DEFAULT_METALS,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Single-session queries end at the half-hour that
+# Equivalent SQL (DuckDB), used by the tests.  Single-session queries end at the half-hour that
 # closes the newest tick; history queries enumerate sessions from each slot.
 
 _AS_OF = """p AS (

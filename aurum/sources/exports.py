@@ -93,7 +93,7 @@ def read_report_exports(exports: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB), used by the tests.
 
 READ_REPORT_EXPORTS_SQL = r"""
 WITH f AS (

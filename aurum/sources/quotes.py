@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Rejection reasons of a landed response.
 REASON_UNPARSEABLE = "unparseable"
 REASON_NOT_SUCCESSFUL = "not_successful"
-# The reference poller's symbols: gold, silver, platinum, palladium.
+# The default polled symbols: gold, silver, platinum, palladium.
 DEFAULT_METALS = "XAU,XAG,XPT,XPD"
 RATE_PREFIX = "USD"
 
@@ -109,7 +109,7 @@ def poll_quotes_to_ticks(responses: DataFrame, metals=DEFAULT_METALS) -> tuple[D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): fields of accepted bodies by JSON path.
+# Equivalent SQL (DuckDB), used by the tests: fields of accepted bodies by JSON path.
 
 UNPIVOT_QUOTE_RATES_SQL = r"""
 WITH d AS (SELECT DISTINCT body, fetched_at, run_id FROM quote_responses
