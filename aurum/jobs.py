@@ -543,3 +543,8 @@ def run_momentum_answer_check(spark: SparkSession, folder: str) -> DataFrame:
 def run_ratio_answer_check(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ratio answers against silver's computed strength."""
     return checks.ratio_answer_check(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_trend_answer_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trend answers, metal by metal, against the computed trends."""
+    return checks.trend_answer_check(_analysis(spark, folder), _raw(spark, folder))

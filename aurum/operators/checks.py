@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from aurum.functions.time import SCHEDULE_US, floor_to
 from aurum.operators.reports import MOMENTUM_MARKER, RATIO_PATTERN
 from aurum.operators.signals import (
-    MOMENTUM_LABEL_HISTORY_SQL, RATIO_TRAJECTORY_HISTORY_SQL, momentum_label_history,
-    ratio_trajectory_history,
+    DEFAULT_METALS, MOMENTUM_LABEL_HISTORY_SQL, RATIO_TRAJECTORY_HISTORY_SQL,
+    TREND_SUMMARY_HISTORY_SQL, momentum_label_history, ratio_trajectory_history,
+    trend_summary_history,
 )
 
 # Answer words that name each momentum label, and each silver-strength label.
@@ -72,6 +73,40 @@ def ratio_answer_check(analysis: DataFrame, raw: DataFrame) -> DataFrame:
     return _check(answers, labels, RATIO_WORDS)
 
 
+# The trend question is the one asking for UP, DOWN or SIDEWAYS labels.
+TREND_PATTERN = "%UP%DOWN%SIDEWAYS%"
+TREND_LABELS = ("UP", "DOWN", "SIDEWAYS")
+
+
+def metal_label_pattern(metal: str) -> str:
+    """Regex for a label given right after a metal's symbol (``XAU UP``, ``XAU: DOWN``)."""
+    return rf"\b{metal}[: ]+({'|'.join(TREND_LABELS)})\b"
+
+
+def trend_answer_check(analysis: DataFrame, raw: DataFrame,
+                       metals: tuple[str, ...] = DEFAULT_METALS) -> DataFrame:
+    """Per stored trend answer and listed metal: the labels it gives that metal,
+    the trend the prices give for the session, and the verdict.
+
+    One row per (run, listed metal); the fan-out is bounded by the metal list.
+    """
+    answers = analysis.where(F.col("question").like(TREND_PATTERN)).select(
+        "run_id", "run_at", "answer",
+        F.timestamp_micros(floor_to(F.col("run_at"), SCHEDULE_US)).alias("as_of"))
+    per_metal = answers.select("*", F.explode(F.array(*[F.lit(m) for m in metals])).alias("metal"))
+    named = F.coalesce(F.col("answer"), F.lit(""))
+    labels = F.lit(None).cast("array<string>")
+    for m in metals:
+        labels = F.when(F.col("metal") == m, F.regexp_extract_all(
+            named, F.lit(metal_label_pattern(m)), 1)).otherwise(labels)
+    trends = (trend_summary_history(raw.where(F.col("metal").isin(list(metals))))
+              .select("as_of", "metal", F.col("trend").alias("computed")))
+    joined = per_metal.withColumn("named", F.array_sort(F.array_distinct(labels))) \
+        .join(trends, ["as_of", "metal"], "left")
+    return joined.select("run_id", "run_at", "as_of", "metal", "computed", "named",
+                         verdict(F.col("computed"), F.col("named")).alias("verdict"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), used by the tests, built on the history queries' SQL.
 
@@ -119,5 +154,29 @@ v AS ({_verdict_sql(RATIO_WORDS)})
 """
 
 
+def _trend_sql() -> str:
+    cases = " ".join(
+        f"WHEN '{m}' THEN regexp_extract_all(coalesce(a.answer, ''), '{metal_label_pattern(m)}', 1)"
+        for m in DEFAULT_METALS)
+    listed = ", ".join(f"'{m}'" for m in DEFAULT_METALS)
+    return f"""
+WITH t AS ({TREND_SUMMARY_HISTORY_SQL}),
+a AS (
+  SELECT run_id, run_at, answer, to_timestamp(floor(epoch(run_at) / 1800) * 1800) AS as_of
+  FROM enriched_analysis WHERE question LIKE '{TREND_PATTERN}'),
+m AS (SELECT unnest([{listed}]) AS metal),
+v AS (
+  SELECT a.run_id, a.run_at, a.as_of, m.metal, t.trend AS computed,
+         list_sort(list_distinct(CASE m.metal {cases} END)) AS named
+  FROM a CROSS JOIN m LEFT JOIN t ON t.as_of = a.as_of AND t.metal = m.metal)
+SELECT run_id, run_at, as_of, metal, computed, named,
+       CASE WHEN computed IS NULL THEN 'not_computed' WHEN len(named) = 0 THEN 'no_label'
+            WHEN len(named) > 1 THEN 'ambiguous' WHEN list_contains(named, computed) THEN 'agrees'
+            ELSE 'contradicts' END AS verdict
+FROM v
+"""
+
+
 MOMENTUM_ANSWER_CHECK_SQL = _momentum_sql()
 RATIO_ANSWER_CHECK_SQL = _ratio_sql()
+TREND_ANSWER_CHECK_SQL = _trend_sql()

@@ -34,3 +34,19 @@ def test_momentum_and_ratio_verdicts(spark):
     ratio = {r.run_id: (r.computed, r.verdict) for r in
              checks.ratio_answer_check(analysis, raw).collect()}
     assert ratio == {"q1": ("WEAKER", "agrees")}
+
+
+def test_trend_verdicts_per_metal(spark):
+    raw = raw_frame(spark, TICKS)
+    # A trend answer written for the test.
+    answer = "XAU UP, XAG: DOWN; overall XAU: UP ($2000 to $2040). XPT SIDEWAYS"
+    analysis = spark.createDataFrame(
+        [("t1", ts("2026-01-05 12:00:40"), "Label each metal UP, DOWN or SIDEWAYS.", answer,
+          ts("2026-01-05 06:00"), ts("2026-01-05 11:50"))],
+        "run_id string, run_at timestamp, question string, answer string, "
+        "data_window_start timestamp, data_window_end timestamp")
+    got = {r.metal: (r.computed, r.named, r.verdict)
+           for r in checks.trend_answer_check(analysis, raw).collect()}
+    assert got["XAU"] == ("UP", ["UP"], "agrees")
+    assert got["XAG"] == ("SIDEWAYS", ["DOWN"], "contradicts")
+    assert got["XPT"][2] == "not_computed" and got["XPD"][2] == "not_computed"
