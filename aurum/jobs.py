@@ -494,24 +494,24 @@ def run_stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Newest tick of each metal, maintained from a stream of stored ticks."""
     out = fresh_path(spark, "latest-prices")
     _run_stream(live.latest_prices(_stream_raw(spark, folder)), live.write_latest_prices(out),
-                "latest-prices", spark, "complete")
-    return spark.read.parquet(out)
+                "latest-prices", spark)
+    return live.read_latest_prices(spark, out)
 
 
 def run_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per 30-minute window, maintained from a stream of stored ticks."""
     out = fresh_path(spark, "window-counts")
     _run_stream(live.window_counts(_stream_raw(spark, folder)), live.write_window_counts(out),
-                "window-counts", spark, "complete")
-    return spark.read.parquet(out)
+                "window-counts", spark)
+    return live.read_window_counts(spark, out)
 
 
 def run_stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     """First/last price and change of every six-hour session, from a stream."""
     out = fresh_path(spark, "session-windows")
     _run_stream(live.slot_state(_stream_raw(spark, folder)), live.write_session_windows(out),
-                "session-windows", spark, "complete")
-    return spark.read.parquet(out)
+                "session-windows", spark)
+    return live.read_session_windows(spark, out)
 
 
 def run_stream_volatility_spikes(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,11 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": EXPORT_TS_FORMA
 
 
 def export_report(df: DataFrame, path: str) -> None:
-    """Write one report result as JSON records (nulls kept, microsecond UTC times)."""
-    df.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+    """Write one report result as JSON records (nulls kept, microsecond UTC times).
+
+    The target folder must not exist yet; an export never replaces files.
+    """
+    df.write.mode("errorifexists").options(**_JSON_OPTIONS).json(path)
 
 
 def read_exported_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -96,10 +96,10 @@ def test_live_views_over_many_batches_arriving_out_of_order(spark, sf001):
      .repartition(4, "_part").drop("_part").write.parquet(f"{base}/raw_prices.parquet"))
     stream = streaming.stream_table(spark, base, "raw_prices", max_files_per_trigger=1)
     out = fresh_path(spark, "test-batches-out")
-    streaming.drain(live.slot_state(stream).writeStream.outputMode("complete")
+    streaming.drain(live.slot_state(stream).writeStream.outputMode("update")
                     .foreachBatch(live.write_session_windows(f"{out}/sessions")), f"{out}/c1")
     streaming.drain(live.latest_prices(streaming.stream_table(
-        spark, base, "raw_prices", max_files_per_trigger=1)).writeStream.outputMode("complete")
+        spark, base, "raw_prices", max_files_per_trigger=1)).writeStream.outputMode("update")
         .foreachBatch(live.write_latest_prices(f"{out}/latest")), f"{out}/c2")
     streaming.drain(streaming.stream_table(spark, base, "raw_prices", max_files_per_trigger=1)
                     .writeStream.foreachBatch(live.write_spike_batch(
@@ -107,9 +107,9 @@ def test_live_views_over_many_batches_arriving_out_of_order(spark, sf001):
     files = [f for f in os.listdir(f"{base}/raw_prices.parquet") if f.endswith(".parquet")]
     progress = spark.read.parquet(f"{out}/ticks").select("batch_id").distinct().count()
     assert progress == len(files) >= 2
-    assert same_rows(spark.read.parquet(f"{out}/sessions").collect(),
+    assert same_rows(live.read_session_windows(spark, f"{out}/sessions").collect(),
                      jobs.run_stream_session_windows(spark, sf001).collect())
-    assert same_rows(spark.read.parquet(f"{out}/latest").collect(),
+    assert same_rows(live.read_latest_prices(spark, f"{out}/latest").collect(),
                      prices.latest_tick(raw).select("metal", "event_id", "price_usd",
                                                     "ingestion_timestamp").collect())
     assert same_rows(live.read_spikes(spark, f"{out}/spikes").collect(),
