@@ -76,8 +76,15 @@ def latest_close(raw: DataFrame, ts_col: str = "ingestion_timestamp",
     """The schedule point that closes the newest tick, in epoch microseconds.
 
     This is the instant a scheduled run right after the latest poll would
-    use as "now".  One scalar aggregate; None for an empty table.
+    use as "now".  One scalar aggregate; None for an empty table.  On a table
+    partitioned by ``ingestion_date`` (the UTC date of the time column) the
+    newest tick lies in the newest date partition, so only that partition is
+    read for it.
     """
+    if ts_col == "ingestion_timestamp" and "ingestion_date" in raw.columns:
+        top = raw.agg(F.max("ingestion_date").alias("d")).first()["d"]
+        if top is not None:
+            raw = raw.where(F.col("ingestion_date") == F.lit(top))
     row = raw.agg(F.max(F.unix_micros(F.col(ts_col))).alias("m")).first()
     if row is None or row["m"] is None:
         return None

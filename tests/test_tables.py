@@ -84,3 +84,19 @@ def test_catalog_tables(spark):
     assert [c.name for c in spark.catalog.listColumns("t_analysis")][:6] == ANALYSIS_COLUMNS
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES t_raw").collect()}
     assert props.get("layer") == "raw"
+
+
+def test_jobs_run_on_a_partitioned_store(spark, sf001):
+    from aurum import jobs
+    from aurum.functions.time import latest_close
+    raw = read_table(spark, sf001, "raw_prices")
+    base = fresh_path(spark, "test-store-folder")
+    write_raw_prices(spark, raw, f"{base}/raw_prices.parquet")
+    stored = read_table(spark, base, "raw_prices")
+    assert "ingestion_date" in stored.columns
+    assert latest_close(stored) == latest_close(raw)
+    snapshot = jobs.run_market_snapshot(spark, base)
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan
+    assert sorted(map(tuple, snapshot.collect()), key=str) == sorted(
+        map(tuple, jobs.run_market_snapshot(spark, sf001).collect()), key=str)
