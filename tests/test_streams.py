@@ -128,3 +128,16 @@ def test_consumer_over_many_batches_and_a_restart(spark, odd):
     valid = messages.validate_ticks(topic).where("valid")
     assert table.count() == valid.count()
     assert spark.read.parquet(f"{base}/raw").select("batch_id").distinct().count() >= 2
+
+
+def test_change_log_reads_the_newest_row_per_key(spark):
+    path = fresh_path(spark, "test-change-log")
+    write = live.write_window_counts(path)
+    first = spark.range(1).selectExpr(
+        "named_struct('start', timestamp'2026-01-05 11:30:00',"
+        " 'end', timestamp'2026-01-05 12:00:00') AS w", "CAST(1 AS BIGINT) AS row_count")
+    write(first, 0)
+    write(first.selectExpr("w", "row_count + 4 AS row_count"), 1)
+    write(first.selectExpr("w", "row_count + 4 AS row_count"), 1)  # a retried batch
+    rows = live.read_window_counts(spark, path).collect()
+    assert [r.row_count for r in rows] == [5]

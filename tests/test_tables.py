@@ -100,3 +100,12 @@ def test_jobs_run_on_a_partitioned_store(spark, sf001):
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan
     assert sorted(map(tuple, snapshot.collect()), key=str) == sorted(
         map(tuple, jobs.run_market_snapshot(spark, sf001).collect()), key=str)
+
+
+def test_export_never_replaces_files(spark, odd):
+    import pytest
+    analysis = read_table(spark, odd, "enriched_analysis")
+    target = fresh_path(spark, "test-export-once")
+    exports.export_report(exports.REPORTS["ratio_history"](analysis), target)
+    with pytest.raises(Exception):
+        exports.export_report(exports.REPORTS["ratio_history"](analysis), target)
