@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.llm.hashing import seeds, shingles, word_hashes
-from aurum.llm.storage import connected_components, possibly_in, stored
+from aurum.llm.storage import connected_components, possibly_in, split_by_keys, stored
 from aurum.session import ship_package
 
 BANDS, ROWS = 28, 4
@@ -129,8 +129,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     documents are linked when the Jaccard similarity of their sets of
     ``shingle_words``-word shingles is at least ``similarity``; groups are what
     links reach.  Returns one row per input row: ``doc_id``, ``text_key`` (MD5
-    of the text), ``n_shingles``, ``component_id`` (smallest ``doc_id`` of the
-    group) and ``kept`` (whether the row has that id).
+    of the text), ``n_shingles``, ``component`` (the group's name; null without
+    words), ``component_id`` (smallest ``doc_id`` of the group) and ``kept``
+    (whether the row has that id).
 
     A text with fewer words than a shingle is one shingle.  Null, empty and
     blank texts have none and are linked with nothing.  Null ids are kept as
@@ -202,10 +203,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return (placed.join(smallest, "component", "left")
             .withColumn("component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")))
-            .select("doc_id", "text_key", "n_shingles", "component_id",
+            .select("doc_id", "text_key", "n_shingles", "component", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: that with the smallest id.
+
+    Exactly one row stays also where ids are null or repeat.  Texts without
+    words all stay.  Rows outside groups are neither changed nor shuffled.
+    """
+    found = near_duplicates(docs, shingle_words, similarity).where("component is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("null"), "doc_id", "text_key")
+    groups = (found.groupBy("component").agg(F.count("*").alias("rows"), F.min(order).alias("pick"))
+              .where("rows > 1"))
+    marked = stored(found.join(groups, "component").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
+        ((F.col("text_key") == F.col("pick.text_key")) & F.col("doc_id").eqNullSafe(F.col("pick.doc_id"))).alias("_stays"))
+        .distinct(), "marked")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id",
+                       F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
+    some, alone = split_by_keys(rows, "text_key", marked.select("_key"))
+    some = some.join(marked, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    once = some.where("_stays").dropDuplicates(["text_key", "doc_id"])
+    return (alone.select("_row").unionByName(some.where("_stays is null").select("_row"))
+            .unionByName(once.select("_row")).select("_row.*"))
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by their two-word shingles."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

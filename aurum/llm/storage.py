@@ -61,3 +61,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             return after.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 after.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
         edges, before = after, state
+
+
+def split_by_keys(frame: DataFrame, column: str, keys: DataFrame, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``keys`` (one column), and those whose key surely doesn't.
+
+    Only the first part needs an exact join, so the second isn't shuffled.
+    The broadcast side holds at most ``slots`` slots.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(slots)).cast("int")
+    taken = F.broadcast(keys.select(slot(keys.columns[0]).alias("_slot")).distinct())
+    frame = frame.withColumn("_slot", slot(column))
+    return (frame.join(taken, "_slot", "left_semi").drop("_slot"),
+            frame.join(taken, "_slot", "left_anti").drop("_slot"))
