@@ -24,7 +24,7 @@ BANDS, ROWS = 28, 4
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65535
 MARGIN = 0.14  # about four standard errors of the estimate near similarity 0.8
-CHUNK = 512  # sets of one bucket compared at once
+CHUNK = 256  # sets of one bucket compared at once
 
 _ADD, _TIMES = seeds(REGISTERS, 11), seeds(REGISTERS, 13) | np.uint64(1)
 
@@ -68,46 +68,67 @@ def _sketches(size: int):
     return run
 
 
-def _likely_pairs(similarity: float, best_only: bool = False):
-    """Pairs from different components in two chunks of a bucket that may be similar enough.
+def _likely(marks, marks2, sizes, sizes2, a, b, similarity: float) -> np.ndarray:
+    """Which of the pairs (a, b) may reach the similarity."""
+    near = (marks[a] == marks2[b]).mean(axis=1) >= similarity - 2 * MARGIN
+    near[near] = likely_similarity(marks[a[near]], marks2[b[near]], sizes[a[near]], sizes2[b[near]]) >= similarity - MARGIN
+    return near
 
-    ``best_only`` keeps the likeliest partner of each set.
-    """
-    def unpack(items):
-        marks = np.frombuffer(b"".join(x["registers"] for x in items), "<u2").reshape(-1, REGISTERS)
-        return ([x["node"] for x in items], marks, np.array([x["n_shingles"] for x in items], float),
-                np.array([x["component"] for x in items], object))
+
+def _marks(items) -> tuple[np.ndarray, np.ndarray]:
+    return (np.frombuffer(b"".join(x["registers"] for x in items), "<u2").reshape(-1, REGISTERS),
+            np.array([x["n_shingles"] for x in items], float))
+
+
+def _likely_pairs(similarity: float):
+    def run(batches):
+        for batch in batches:
+            left, right = (batch.column(c).to_pylist() for c in ("left", "right"))
+            if left:
+                at = np.arange(len(left))
+                near = pa.array(_likely(*(x for pair in zip(_marks(left), _marks(right)) for x in pair), at, at, similarity))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x["node"] for x in side], pa.binary()).filter(near) for side in (left, right)],
+                    names=["a", "b"])
+    return run
+
+
+def _links_across(size: int, similarity: float):
+    """Links between different groups in two chunks of a bucket: one for each set and group."""
+    percent = round(100 * similarity)
 
     def run(batches):
         for batch in batches:
             found = set()
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-                names, marks, sizes, groups = unpack(left)
-                others, marks2, sizes2, groups2 = unpack(right)
-                apart = groups[:, None] != groups2[None, :]
-                a, b = np.nonzero(apart)
-                if best_only and len(a):
-                    equal = np.full(apart.shape, -1.0)
-                    for at in range(0, len(a), 16384):
-                        x, y = a[at:at + 16384], b[at:at + 16384]
-                        equal[x, y] = (marks[x] == marks2[y]).mean(axis=1)
-                    rows, columns = np.arange(len(names)), np.arange(len(others))
-                    a = np.concatenate((rows, equal.argmax(axis=0)))
-                    b = np.concatenate((equal.argmax(axis=1), columns))
-                    a, b = a[apart[a, b]], b[apart[a, b]]
-                for at in range(0, len(a), 16384):
-                    x, y = a[at:at + 16384], b[at:at + 16384]
-                    near = (marks[x] == marks2[y]).mean(axis=1) >= similarity - 2 * MARGIN
-                    x, y = x[near], y[near]
-                    near = likely_similarity(marks[x], marks2[y], sizes[x], sizes2[y]) >= similarity - MARGIN
-                    found.update((min(names[i], others[j]), max(names[i], others[j]))
-                                 for i, j in zip(x[near], y[near]))
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                left, right = row["left"], row["right"]
+                (marks, sizes), (marks2, sizes2) = _marks(left), _marks(right)
+                _, groups = np.unique([x["component"] for x in left + right], return_inverse=True)
+                own, other = groups[:len(left)], groups[len(left):]
+                sets = None
+                for i in range(len(left)):
+                    apart = np.flatnonzero(other != own[i])
+                    apart = apart[_likely(marks, marks2, sizes, sizes2, np.full(len(apart), i), apart, similarity)]
+                    if not len(apart):
+                        continue
+                    if sets is None:
+                        sets = [np.unique(shingles(word_hashes(x["text"]), size)) for x in right]
+                    mine = np.unique(shingles(word_hashes(left[i]["text"]), size))
+                    theirs = np.concatenate([sets[j] for j in apart])
+                    place = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
+                    starts = np.cumsum([0, *(len(sets[j]) for j in apart[:-1])])
+                    both = np.add.reduceat((mine[place] == theirs).astype(np.int64), starts)
+                    linked = apart[100 * both >= percent * (len(mine) + sizes2[apart] - both)]
+                    for j in linked[np.unique(other[linked], return_index=True)[1]]:
+                        found.add((left[i]["node"], right[j]["node"]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
     return run
 
 
 def _confirmed(size: int, percent: int):
+    """The pairs whose texts are similar enough."""
     def run(batches):
         known, last = {}, None
         for batch in batches:
@@ -160,43 +181,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     texts = stored(
         possibly_in(docs.select("text_key", "text"), "text_key", texts.select("text_key"))
         .dropDuplicates(["text_key"]).join(texts, "text_key").select("node", "text"), "texts")
-    percent = round(100 * similarity)
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                .mapInArrow(_confirmed(shingle_words, percent), "a binary, b binary"))
 
     # First each set against the smallest of its buckets: few pairs join most of a group.
-    marks = nodes.select(F.struct("node", "n_shingles", "registers", F.col("node").alias("component")).alias("mark"))
-    star = (members.where("node != pivot").select("node", "pivot").distinct()
-            .join(marks.select(F.col("mark.node").alias("node"), F.array("mark").alias("left")), "node")
-            .join(marks.select(F.col("mark.node").alias("pivot"), F.array("mark").alias("right")), "pivot")
-            .select("left", "right"))
-    links = stored(confirm(star.mapInArrow(_likely_pairs(similarity), "a binary, b binary")), "confirmed")
+    marks = nodes.select("node", F.struct("node", "n_shingles", "registers").alias("mark"))
+    text = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+    links = (members.where("node != pivot").select("node", "pivot").distinct()
+             .join(marks.withColumnRenamed("mark", "left"), "node")
+             .join(marks.select(F.col("node").alias("pivot"), F.col("mark").alias("right")), "pivot")
+             .select("left", "right").mapInArrow(_likely_pairs(similarity), "a binary, b binary")
+             .join(text("a"), "a").join(text("b"), "b")
+             .mapInArrow(_confirmed(shingle_words, round(100 * similarity)), "a binary, b binary"))
+    links = stored(links, "confirmed")
     groups = stored(connected_components(links), "groups")
 
-    def across(groups: DataFrame, best_only: bool) -> DataFrame:
-        """Confirmed links between the different groups that still share a bucket."""
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low != high").select("band"))
-        chunks = (placed.join(mixed, "band").join(nodes.drop("text_key"), "node")
-                  .withColumn("chunk", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / CHUNK)))
-                  .groupBy("band", "chunk")
-                  .agg(F.collect_list(F.struct("node", "n_shingles", "registers", "component")).alias("items")))
-        chunks = stored(chunks, "chunks")
-        pairs = (chunks.select("band", F.col("chunk").alias("first"), F.col("items").alias("left"))
-                 .join(chunks.select("band", F.col("chunk").alias("second"), F.col("items").alias("right")), "band")
-                 .where("first <= second").select("left", "right")
-                 .mapInArrow(_likely_pairs(similarity, best_only), "a binary, b binary").distinct())
-        return stored(confirm(pairs), "confirmed")
-
-    # Then the likeliest partner of each set in another group, which joins nearly all
-    # of a large group; last, every likely pair that is still apart.
-    for best_only in (True, False):
-        links = links.unionByName(across(groups, best_only))
-        groups = stored(connected_components(links), "groups")
+    # Then all sets of a bucket that are still in different groups, chunk against chunk.
+    # No pairs are listed: a chunk's texts travel together, and only links come out.
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band"))
+    chunks = (placed.join(mixed, "band").join(nodes.drop("text_key"), "node").join(texts, "node")
+              .withColumn("chunk", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / CHUNK)))
+              .groupBy("band", "chunk").agg(F.collect_list(
+                  F.struct("node", "n_shingles", "registers", "component", "text")).alias("items")))
+    chunks = stored(chunks, "chunks")
+    more = (chunks.select("band", F.col("chunk").alias("first"), F.col("items").alias("left"))
+            .join(chunks.select("band", F.col("chunk").alias("second"), F.col("items").alias("right")), "band")
+            .where("first <= second").select("left", "right")
+            .mapInArrow(_links_across(shingle_words, similarity), "a binary, b binary"))
+    groups = stored(connected_components(links.unionByName(more)), "groups")
 
     placed = sketches.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
