@@ -18,6 +18,16 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
+def json_object(text: Column) -> Column:
+    """Top-level fields of a JSON object as raw texts; NULL for anything else.
+
+    The whole text must be one object: single quotes and text after it don't pass.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def format_ts(ts: Column, layout: str = TS_MICROS) -> Column:
     """Render an instant in UTC (the session time zone) with six fraction digits."""
     return F.date_format(ts, layout)

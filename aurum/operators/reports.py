@@ -68,7 +68,7 @@ def rag_quality_monitor_strict(analysis: DataFrame, questions: DataFrame) -> Dat
     task to mark current questions, beyond it the semi join shuffles.
     """
     current = questions.select("question").distinct()
-    n_questions = current.count()
+    n_questions = questions.count()
     marker = F.broadcast(current) if n_questions <= DEFAULT_BROADCAST_ROWS else current
     answered = (analysis.where(strip(F.col("answer")) != F.lit("N/A"))
                 .join(marker, "question", "left_semi")

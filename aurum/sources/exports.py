@@ -73,7 +73,11 @@ def read_report_exports(exports: DataFrame) -> DataFrame:
     false; an empty array gives no row.  Timestamp text is read as UTC.
     """
     kind = F.regexp_extract("path", _KIND, 1)
-    elements = F.from_json(F.col("content"), "array<map<string,string>>")
+    # Wrapped in an array of its own, so that text after the file's array doesn't pass.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")),
+                          "array<array<map<string,string>>>", {"allowSingleQuotes": "false"})
+    elements = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+    elements = F.when(~F.exists(elements, lambda e: e.isNull()), elements)
     answer_key = (F.when(kind == "momentum", F.lit(_ANSWER_FIELD["momentum"]))
                   .when(kind == "ratio", F.lit(_ANSWER_FIELD["ratio"]))
                   .otherwise(F.lit(_ANSWER_FIELD["latest"])))

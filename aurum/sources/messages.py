@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.ids import tick_key_id
-from aurum.functions.text import TS_ISO_MICROS
+from aurum.functions.text import TS_ISO_MICROS, json_object
 from aurum.schemas import TICK_MESSAGE
 
 REASON_CORRUPT = "corrupt"
@@ -23,7 +23,19 @@ MESSAGE_FIELDS = [f.name for f in TICK_MESSAGE.fields]
 
 def _decode(value: Column) -> tuple[Column, Column]:
     """(top-level raw fields or NULL when not an object, typed message fields)."""
-    return F.from_json(value, "map<string,string>"), F.from_json(value, TICK_MESSAGE)
+    typed = F.from_json(value, TICK_MESSAGE)
+    # A price in quotes is text, even where it reads as a number that isn't finite.
+    price = F.when(~value.rlike(r'"price_usd"\s*:\s*"'), typed["price_usd"])
+    return json_object(value), typed.withField("price_usd", price)
+
+
+# Date and time in ISO layout; an offset may follow and is dropped.
+_ISO_TIME = r"^\s*(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\s*$"
+
+
+def _wall_time(text: Column | str) -> Column:
+    """The written date and time read as UTC without any shift; NULL when it isn't ISO text."""
+    return F.try_to_timestamp(F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit("")))
 
 
 def read_tick_messages(messages: DataFrame) -> DataFrame:
@@ -64,10 +76,10 @@ def conform_ticks(validated: DataFrame) -> DataFrame:
 
     Absent fields become NULL; metal and run id are kept as given.
     """
-    ts = F.try_to_timestamp(F.col("ingestion_timestamp"))
+    ts = _wall_time(F.col("ingestion_timestamp"))
     return (validated.where(F.col("valid"))
             .select("topic", "partition", "offset", "metal", "price_usd",
-                    F.try_to_timestamp(F.col("api_timestamp")).alias("api_timestamp"),
+                    _wall_time(F.col("api_timestamp")).alias("api_timestamp"),
                     ts.alias("ingestion_timestamp"), "airflow_run_id",
                     F.to_date(ts).alias("ingestion_date")))
 

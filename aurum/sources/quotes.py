@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aurum.functions.text import json_object
+
 # Rejection reasons of a landed response.
 REASON_UNPARSEABLE = "unparseable"
 REASON_NOT_SUCCESSFUL = "not_successful"
@@ -21,20 +23,17 @@ DEFAULT_METALS = "XAU,XAG,XPT,XPD"
 RATE_PREFIX = "USD"
 
 
-def _object_fields(body: Column) -> Column:
-    """Top-level fields of a JSON object as raw texts; NULL for anything else."""
-    return F.from_json(body, "map<string,string>")
-
-
 def read_quote_responses(responses: DataFrame) -> DataFrame:
     """Decode bodies: parsed flag, success, epoch seconds and the rates map.
 
     Fields of a body that is not a JSON object (NULL, empty, HTML, truncated)
     are NULL; other body fields are ignored.
     """
-    fields = _object_fields(F.col("body"))
+    fields = json_object(F.col("body"))
     typed = F.from_json(F.col("body"), "success boolean, timestamp bigint")
-    rates = F.from_json(F.col("body"), "rates map<string,double>")["rates"]
+    # Decoded as texts, so that one odd rate leaves the others as they are.
+    rates = F.transform_values(F.from_json(F.col("body"), "rates map<string,string>")["rates"],
+                               lambda _, rate: rate.try_cast("double"))
     parsed = fields.isNotNull()
     rates_text = F.ltrim(F.try_element_at(fields, F.lit("rates")))
     rates_object = F.coalesce(F.startswith(rates_text, F.lit("{")), F.lit(False))
@@ -84,7 +83,7 @@ def unpivot_quote_rates(checked: DataFrame, metals=DEFAULT_METALS) -> DataFrame:
                            lambda e: F.startswith(e["key"], F.lit(RATE_PREFIX))
                            & (F.length(e["key"]) > len(RATE_PREFIX)))
         rows = accepted.select("*", F.explode(entries).alias("e")).select(
-            "*", F.substring(F.col("e.key"), len(RATE_PREFIX) + 1, 1 << 20).alias("metal"),
+            "*", F.expr(f"substring(e.key, {len(RATE_PREFIX) + 1})").alias("metal"),
             F.col("e.value").alias("price_usd"))
     else:
         symbols = parse_metals(metals)
