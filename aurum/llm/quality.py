@@ -24,23 +24,21 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda word: word != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
-def _after(items: Column, steps: int) -> Column:
-    """An array without its first ``steps`` items."""
-    return F.slice(items, F.lit(steps + 1), F.greatest(F.size(items) - steps, F.lit(0)))
+def _neighbours(items: str) -> Column:
+    """A hash of each item and the one after it."""
+    count = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, F.lit(1), count), F.slice(items, F.lit(2), count), lambda a, b: F.xxhash64(a, b))
 
 
-def _features(words: Column, features: int) -> Column:
-    """Hash buckets of all words and all pairs of neighbours."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(features)).cast("int")
-    pairs = F.zip_with(words, _after(words, 1), lambda a, b: F.when(b.isNotNull(), bucket(a, b)))
-    return F.concat(F.transform(words, lambda a: bucket(a)), F.filter(pairs, lambda pair: pair.isNotNull()))
+def _bucket(name: Column, features: int) -> Column:
+    return F.pmod(name, F.lit(features)).cast("int")
 
 
 def count_rules(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with ``words`` and the rule counts of the whole text.
+    """``docs`` (``doc_id``, ``text``) with ``words``, ``pairs`` and the rule counts of the whole text.
 
     ``word_chars`` counts code points in words, ``n_symbols`` markup-like
     characters, ``n_dup_lines`` lines with a word that repeat an earlier line,
@@ -57,18 +55,17 @@ def count_rules(docs: DataFrame) -> DataFrame:
     counted = counted.select(
         "*", F.size("words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
+    counted = counted.withColumn("pairs", _neighbours("words")).withColumn("_windows", _neighbours("pairs"))
     # Windows as (hash, position) in order of hash: equal neighbours repeat.
-    windows = F.zip_with(
-        F.zip_with("words", _after(F.col("words"), 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-        _after(F.col("words"), 2), lambda pair, c: F.when(c.isNotNull(), F.xxhash64(pair["a"], pair["b"], c)))
-    counted = counted.withColumn("_windows", F.array_sort(F.filter(
-        F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))), lambda w: w["h"].isNotNull())))
-    again = F.filter(
-        F.zip_with("_windows", _after(F.col("_windows"), 1), lambda x, y: F.when(
-            x["h"] == y["h"], F.array(x["i"], y["i"]))), lambda pair: pair.isNotNull())
-    counted = counted.withColumn("_again", F.sort_array(F.array_distinct(F.flatten(again))))
+    ranked = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    after = lambda items: F.slice(items, F.lit(2), F.size(items))
+    again = F.zip_with(ranked, after(ranked), lambda x, y: F.when(x["h"] == y["h"], F.array(x["i"], y["i"])))
+    again = F.sort_array(F.array_distinct(F.flatten(F.filter(again, lambda pair: pair.isNotNull()))))
+    # Most texts repeat no window and need no sorting.
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    counted = counted.withColumn("_again", F.when(repeats, again).otherwise(F.array().cast("array<int>")))
     covered = F.aggregate(
-        F.zip_with("_again", _after(F.col("_again"), 1), lambda at, then: F.least(
+        F.zip_with("_again", after("_again"), lambda at, then: F.least(
             F.coalesce(then - at, F.lit(3)), F.lit(3))), F.lit(0), lambda total, new: total + new)
     return counted.withColumn("n_repeat_words", covered.cast("long")).drop("_lines", "_windows", "_again")
 
@@ -84,8 +81,11 @@ def feature_weights(docs: DataFrame, trusted: DataFrame, features: int = FEATURE
     """
     good = (trusted.where("doc_id is not null").select("doc_id").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).withColumn("good", F.lit(1)))
-    counts = (docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
-              .select("good", F.explode(_features(words_of(F.col("text")), features)).alias("feature"))
+    names = F.concat(F.transform("words", lambda word: _bucket(F.xxhash64(word), features)),
+                     F.transform("pairs", lambda pair: _bucket(pair, features)))
+    counts = (docs.select("doc_id", words_of(F.col("text")).alias("words"))
+              .join(F.broadcast(good), "doc_id", "left").withColumn("pairs", _neighbours("words"))
+              .select("good", F.explode(names).alias("feature"))
               .groupBy("feature").agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect())
     raw, aim = [0] * features, [0] * features
     for row in counts:
@@ -111,13 +111,13 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     """
     weights = feature_weights(docs, trusted)
     table = F.expr(f"array({','.join(f'{w:.6f}D' for w in weights)})")
-    features = _features(F.col("_words"), len(weights))
-    total = F.aggregate(features, F.lit(0.0), lambda sum_, f: sum_ + F.get(table, f))
+    weight = lambda name: F.get(table, _bucket(name, len(weights)))
+    total = (F.aggregate("words", F.lit(0.0), lambda sum_, word: sum_ + weight(F.xxhash64(word)))
+             + F.aggregate("pairs", F.lit(0.0), lambda sum_, pair: sum_ + weight(pair)))
     own = [c for c in docs.columns if c not in COUNTS]
     counted = count_rules(docs.select("doc_id", "text", F.struct(*own).alias("_row")))
     n_features = F.greatest(2 * F.col("n_words") - 1, F.lit(1))
-    return (counted.withColumnRenamed("words", "_words")
-            .withColumn("likelihood_ratio", total / n_features)
+    return (counted.withColumn("likelihood_ratio", total / n_features)
             .withColumn("base_failed", (F.col("n_words") < 50)
                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold))
