@@ -56,18 +56,19 @@ def count_rules(docs: DataFrame) -> DataFrame:
         "*", F.size("words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
     counted = counted.withColumn("pairs", _neighbours("words")).withColumn("_windows", _neighbours("pairs"))
-    # Windows as (hash, position) in order of hash: equal neighbours repeat.
-    ranked = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    after = lambda items: F.slice(items, F.lit(2), F.size(items))
-    again = F.zip_with(ranked, after(ranked), lambda x, y: F.when(x["h"] == y["h"], F.array(x["i"], y["i"])))
-    again = F.sort_array(F.array_distinct(F.flatten(F.filter(again, lambda pair: pair.isNotNull()))))
-    # Most texts repeat no window and need no sorting.
+    # Windows as (hash, position) in order of hash: equal neighbours repeat.  Most
+    # texts repeat none and need no sorting.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    counted = counted.withColumn("_again", F.when(repeats, again).otherwise(F.array().cast("array<int>")))
+    after = lambda items: F.slice(items, F.lit(2), F.size(items))
+    counted = counted.withColumn("_ranked", F.sort_array(F.transform(
+        F.when(repeats, F.col("_windows")).otherwise(F.array().cast("array<bigint>")),
+        lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+    again = F.zip_with("_ranked", after("_ranked"), lambda x, y: F.when(x["h"] == y["h"], F.array(x["i"], y["i"])))
+    counted = counted.withColumn("_again", F.sort_array(F.array_distinct(F.flatten(F.array_compact(again)))))
     covered = F.aggregate(
         F.zip_with("_again", after("_again"), lambda at, then: F.least(
             F.coalesce(then - at, F.lit(3)), F.lit(3))), F.lit(0), lambda total, new: total + new)
-    return counted.withColumn("n_repeat_words", covered.cast("long")).drop("_lines", "_windows", "_again")
+    return counted.withColumn("n_repeat_words", covered.cast("long")).drop("_lines", "_windows", "_ranked", "_again")
 
 
 def feature_weights(docs: DataFrame, trusted: DataFrame, features: int = FEATURES,
