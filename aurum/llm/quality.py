@@ -111,7 +111,8 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     get equal verdicts, and rows are judged each on its own.
     """
     weights = feature_weights(docs, trusted)
-    table = F.expr(f"array({','.join(f'{w:.6f}D' for w in weights)})")
+    # One constant: thousands of separate literals would slow down the planning.
+    table = F.split(F.lit(",".join(f"{w:.6f}" for w in weights)), ",").cast("array<double>")
     weight = lambda name: F.get(table, _bucket(name, len(weights)))
     total = (F.aggregate("words", F.lit(0.0), lambda sum_, word: sum_ + weight(F.xxhash64(word)))
              + F.aggregate("pairs", F.lit(0.0), lambda sum_, pair: sum_ + weight(pair)))
