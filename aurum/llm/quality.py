@@ -8,6 +8,7 @@ Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,14 @@ def count_rules(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    plain = reduce(lambda rest, symbol: F.replace(rest, F.lit(symbol), F.lit("")), SYMBOLS, text)
     counted = docs.select(
         "*", words_of(F.col("text")).alias("words"),
-        F.length(F.regexp_replace(text, GAP, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(plain)).cast("long").alias("n_symbols"),
         lines.alias("_lines"))
     counted = counted.select(
         "*", F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
     counted = counted.withColumn("pairs", _neighbours("words")).withColumn("_windows", _neighbours("pairs"))
     # Windows as (hash, position) in order of hash: equal neighbours repeat.  Most
