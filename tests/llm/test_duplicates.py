@@ -5,8 +5,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from aurum.llm import passages
 from aurum.llm.embeddings import near_vectors
 from aurum.llm.near_duplicates import keep_one_of_each, near_duplicates
 from aurum.llm.passages import remove_repeated_passages, repeated_passages
@@ -91,6 +93,18 @@ def test_one_copy_of_a_passage_stays(spark, docs):
     assert repeated_passages(alone).isEmpty()
 
 
+def test_frequent_signature_may_span_partitions():
+    docs = np.repeat(np.arange(40), 2)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(np.full(80, 8)), pa.array(docs), pa.array(np.arange(80, dtype=np.int32)),
+         pa.array(np.arange(80, dtype=np.int32))], names=["signature", "doc", "first", "last"])
+    pieces = [rows.slice(at, 20) for at in range(0, 80, 20)]
+    heads = [batch for piece in pieces for batch in passages._edges([piece.slice(0, 7), piece.slice(7)])]
+    tied = [batch for part in [*([piece] for piece in pieces), heads] for batch in passages._partners(part)]
+    found = {(row["doc"], row["first"]) for batch in tied for row in batch.to_pylist() if row["partner"] < row["doc"]}
+    assert found == {(doc, at) for at, doc in enumerate(docs) if doc > 0}
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
