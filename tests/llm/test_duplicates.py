@@ -5,11 +5,11 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from aurum.llm import passages
 from aurum.llm.embeddings import near_vectors
+from aurum.llm.hashing import shingles, word_hashes
 from aurum.llm.near_duplicates import keep_one_of_each, near_duplicates
 from aurum.llm.passages import remove_repeated_passages, repeated_passages
 from aurum.llm.repeated_strings import remove_repeated_strings
@@ -93,16 +93,56 @@ def test_one_copy_of_a_passage_stays(spark, docs):
     assert repeated_passages(alone).isEmpty()
 
 
-def test_frequent_signature_may_span_partitions():
-    docs = np.repeat(np.arange(40), 2)
-    rows = pa.RecordBatch.from_arrays(
-        [pa.array(np.full(80, 8)), pa.array(docs), pa.array(np.arange(80, dtype=np.int32)),
-         pa.array(np.arange(80, dtype=np.int32))], names=["signature", "doc", "first", "last"])
-    pieces = [rows.slice(at, 20) for at in range(0, 80, 20)]
-    heads = [batch for piece in pieces for batch in passages._edges([piece.slice(0, 7), piece.slice(7)])]
-    tied = [batch for part in [*([piece] for piece in pieces), heads] for batch in passages._partners(part)]
-    found = {(row["doc"], row["first"]) for batch in tied for row in batch.to_pylist() if row["partner"] < row["doc"]}
-    assert found == {(doc, at) for at, doc in enumerate(docs) if doc > 0}
+def test_frequent_signature_may_span_partitions(spark):
+    passage = words(60, 5)
+    rows = [(i, " ".join(words(5, 100 + i) + passage + words(5, 200 + i))) for i in range(80)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        texts = [r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert sum(" ".join(passage) in text for text in texts) == 1
+    assert sorted(len(text.split()) for text in texts) == [10] * 79 + [70]
+
+
+def test_copies_are_found_among_many_holders_of_common_phrases(spark):
+    phrases, rows = [words(12, 300 + i) for i in range(12)], []
+    for i in range(150):
+        # Texts differ only in the order of common phrases; each order has two texts.
+        random.seed(i)
+        text = " ".join(w for phrase in random.sample(phrases, 8) for w in phrase)
+        rows += [(i, text), (1000 + i, text)]
+    rows += [(2000, " ".join(words(150, 7))), (2001, " ".join(w if i % 25 else f"new{i}" for i, w in enumerate(words(150, 7))))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = {r["doc"]: r["doc_id"] for r in passages._keyed(frame).collect()}
+    covered = {}
+    for r in repeated_passages(frame).collect():
+        covered.setdefault(ids[r["doc"]], set()).update(range(r["start_word"], r["end_word"]))
+    assert not {2000, 2001} & set(covered)  # one new word in 25 is less than similar
+    assert all(len(covered.get(i, ())) == 96 or len(covered.get(1000 + i, ())) == 96 for i in range(150))
+
+
+def test_only_similar_aligned_stretches_count():
+    base, other = words(150, 7), words(2000, 8)
+
+    def stretches(text, earlier):
+        codes = [word_hashes(" ".join(x)) for x in (text, earlier)]
+        found = [shingles(x, passages.SHINGLE) for x in codes]
+        _, own, there = np.intersect1d(*found, return_indices=True)
+        rows, first, last, *_ = passages.aligned(
+            *(passages.packed(passages._around(c, at)) for c, at in zip(codes, (own, there))), 0.8)
+        return {(own[r] + f - passages.REACH, own[r] + l - passages.REACH + passages.SHINGLE) for r, f, l in zip(rows, first, last)}
+
+    assert max(last - first for first, last in stretches(base, base)) == passages.WIDTH + passages.SHINGLE - 1
+    often = [w if i % 25 else f"new{i}" for i, w in enumerate(base)]
+    assert not stretches(often, base)
+    scattered = other.copy()
+    for at in range(0, 150, 10):
+        scattered[12 * at:12 * at + 10] = base[at:at + 10]
+    assert not stretches(base, scattered)
+    for edited in (base[:75] + base[76:], base[:75] + ["more"] + base[75:]):
+        assert any(first < 60 and last > 90 for first, last in stretches(edited, base))
 
 
 def test_near_vectors_match_all_pairs(spark):
