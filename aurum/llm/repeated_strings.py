@@ -71,7 +71,7 @@ def blocks(sums: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
 def _parts(text: str | None):
     """Offsets and prefix sums of overlapping parts, so that long texts need little memory."""
     data = (text or "").encode()
-    for at in range(0, max(1, len(data) - 2 * LENGTH), BLOCK):
+    for at in range(0, max(1, len(data)), BLOCK):
         yield at, prefix_sums(byte_codes(data[max(0, at - 2 * LENGTH):at + BLOCK + 2 * LENGTH])), at - max(0, at - 2 * LENGTH)
 
 

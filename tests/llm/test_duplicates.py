@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from aurum.llm import passages
+from aurum.llm import passages, repeated_strings
 from aurum.llm.embeddings import near_vectors
 from aurum.llm.hashing import shingles, word_hashes
 from aurum.llm.near_duplicates import keep_one_of_each, near_duplicates
@@ -82,6 +82,18 @@ def test_repeated_strings_match_brute_force(spark, docs):
     assert sorted((str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found) == expected
 
 
+def test_parts_of_long_texts_have_all_anchors(monkeypatch):
+    monkeypatch.setattr(repeated_strings, "BLOCK", 1000)
+    text = " ".join(words(600, 10))
+    for size in range(1990, 2610):
+        whole = repeated_strings.prefix_sums(repeated_strings.byte_codes(text[:size].encode()))
+        found = []
+        for at, sums, before in repeated_strings._parts(text[:size]):
+            where, _ = repeated_strings.anchors(sums)
+            found += (where[(where >= before) & (where < before + 1000)] + at - before).tolist()
+        assert found == repeated_strings.anchors(whole)[0].tolist()
+
+
 def test_one_copy_of_a_passage_stays(spark, docs):
     frame = spark.createDataFrame(docs, DOCS)
     texts = [r["text"] or "" for r in remove_repeated_passages(frame).collect()]
