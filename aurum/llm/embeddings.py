@@ -1,8 +1,9 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors are dealt to coarse inverted lists and stored as codes of what the
-list's centre leaves.  A query reads its nearest lists, estimates distances
-from lookup tables, and the near ones are compared exactly.
+list's centre leaves.  A query reads its nearest lists and estimates distances
+from lookup tables.  Those that may be near, given how far each code is from
+its vector, are compared exactly.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from aurum.session import ship_package
 SAMPLE = 20_000  # vectors that the centres and codes are fitted on, at most
 LIST_SIZE = 256  # vectors that a list should hold
 MOST_LISTS = 1024
-PROBES = 12
+PROBES = 48
 PARTS, CODES = 8, 64
-SLACK = 0.35  # allowed error of an estimated squared distance
 CHUNK = 512
 
 
@@ -61,11 +61,13 @@ def _code(shared):
             rest = points - lists[probes[:, 0]]
             codes = np.column_stack([_nearest(rest[:, a:b], book, 1)[:, 0]
                                      for a, b, book in zip(edges, edges[1:], books)]).astype(np.uint8)
+            coded = np.column_stack([book[codes[:, k]] for k, book in enumerate(books)])
+            errors = np.linalg.norm(rest - coded, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec"), batch.column("copies"), pa.array([p.tobytes() for p in points], pa.binary()),
                  pa.array(list(probes.astype(np.int32)), pa.list_(pa.int32())),
-                 pa.array([c.tobytes() for c in codes], pa.binary())],
-                names=["vec", "copies", "point", "probes", "codes"])
+                 pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors)],
+                names=["vec", "copies", "point", "probes", "codes", "error"])
     return run
 
 
@@ -91,7 +93,9 @@ def _links(shared, cosine: float):
                 for k, (a, b, book) in enumerate(zip(edges, edges[1:], books)):
                     table = ((rest[:, None, a:b] - book) ** 2).sum(axis=2)
                     away += table[:, codes[:, k]]
-                near = away <= 2 - 2 * cosine + SLACK
+                # A code is off by its error at most, so no near vector is lost here.
+                errors = np.array([x["error"] for x in row["members"]])
+                near = np.sqrt(away) <= np.sqrt(max(0.0, 2 - 2 * cosine)) + errors + 1e-6
                 # A pair met in both vectors' lists counts once.
                 met_twice = (theirs[None, :, :] == probes[:, 0][:, None, None]).any(axis=2)
                 near &= (asking[:, None] < members) | ((asking[:, None] > members) & ~met_twice)
@@ -129,14 +133,14 @@ def _linked(vectors: DataFrame, cosine: float) -> DataFrame:
     books = [_centres(rest[:, a:b], CODES, 2) for a, b in zip(edges, edges[1:])]
     shared = spark.sparkContext.broadcast((lists, books))
     coded = stored(vectors.mapInArrow(
-        _code(shared), "vec long, copies long, point binary, probes array<int>, codes binary"), "codes")
+        _code(shared), "vec long, copies long, point binary, probes array<int>, codes binary, error double"), "codes")
 
     def parts(name: str, lists_of) -> DataFrame:
         rows = coded.select("*", lists_of.alias("list"))
         sizes = rows.groupBy("list").count()
         return (rows.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("vec"), F.ceil(F.col("count") / CHUNK)))
                 .groupBy("list", "part").agg(F.collect_list(
-                    F.struct("vec", "copies", "point", "probes", "codes")).alias(name)).drop("part"))
+                    F.struct("vec", "copies", "point", "probes", "codes", "error")).alias(name)).drop("part"))
 
     return (parts("members", F.get("probes", F.lit(0))).join(parts("queries", F.explode("probes")), "list")
             .mapInArrow(_links(shared, cosine), "vec long, root long, links long"))

@@ -174,6 +174,18 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(by_id[i] <= truth[i] for i in truth)
 
 
+def test_no_link_between_spread_out_vectors_is_lost(spark):
+    rng = np.random.default_rng(4)
+    first, away = rng.normal(size=(2, 1500, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away -= (away * first).sum(axis=1, keepdims=True) * first
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    points = np.concatenate((first, 0.901 * first + np.sqrt(1 - 0.901 ** 2) * away))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sum(r["n_links"] for r in found) == 3000
+
+
 @pytest.mark.parametrize("job", [near_duplicates, remove_repeated_strings, repeated_passages, remove_repeated_passages])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], DOCS)).isEmpty()
