@@ -24,11 +24,12 @@ def round_half_away(value: Column, digits: int) -> Column:
     """Round half away from zero to ``digits`` places, never returning -0.0.
 
     Written as ``sign * floor(|x| * 10^n + 0.5) / 10^n`` so that the result is
-    the same IEEE computation in any engine.
+    the same IEEE computation in any engine.  Values so large that a double
+    has no such digits stay as they are.
     """
     scale = float(10 ** digits)
     rounded = F.signum(value) * F.floor(F.abs(value) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
-    return rounded + F.lit(0.0)
+    return F.when(F.abs(value) * F.lit(scale) < F.lit(2.0 ** 53), rounded + F.lit(0.0)).otherwise(value)
 
 
 def trend_icon(change: Column) -> Column:

@@ -40,9 +40,12 @@ def fixed_2dp(value: Column) -> Column:
     2.67499999... and prints 2.67), the minus sign is kept and there is no
     digit grouping.  ``x * 100`` is split into its rounded product and the
     exact rounding error (Dekker's two-product with a Veltkamp split), so the
-    decision is exact without leaving the JVM.
+    decision is exact without leaving the JVM.  From 2^52 on a double has no
+    fraction; up to 2^122 its digits are written out in full, above that in
+    scientific notation.  Infinities and NaN are written as such.
     """
-    a = F.abs(value)
+    size = F.abs(value)
+    a = size - F.floor(size)  # the fraction, exact
     c = a * F.lit(134217729.0)
     a_hi = c - (c - a)
     a_lo = a - a_hi
@@ -58,11 +61,17 @@ def fixed_2dp(value: Column) -> Column:
     # A product rounded onto an integer from just below still rounds to it.
     cents = (F.when((frac == 0) & (err < 0), base)
              .otherwise(base + F.when(up, F.lit(1)).otherwise(F.lit(0)))).cast("long")
-    units = F.floor(cents / F.lit(100)).cast("long")
+    units = F.floor(size) + F.when(cents == 100, F.lit(1)).otherwise(F.lit(0))
     rest = F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0")
-    sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(sign, units.cast("string"), F.lit("."), rest))
+    sign = F.when(F.startswith(value.cast("string"), F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    # Both parts of a whole number fit into 64 bits.
+    high = F.floor(size / F.lit(2.0 ** 60)).cast("decimal(19,0)")
+    low = (size - F.floor(size / F.lit(2.0 ** 60)) * F.lit(2.0 ** 60)).cast("long").cast("decimal(19,0)")
+    whole = (high * F.lit(2 ** 60).cast("decimal(19,0)") + low).cast("string")
+    return (F.when(value.isNull(), F.lit(None).cast("string"))
+            .when(size < F.lit(2.0 ** 52), F.concat(sign, units.cast("string"), F.lit("."), rest))
+            .when(size < F.lit(2.0 ** 122), F.concat(sign, whole, F.lit(".00")))
+            .otherwise(value.cast("string")))
 
 
 def short_decimal(value: Column, digits: int = 3) -> Column:
@@ -70,7 +79,8 @@ def short_decimal(value: Column, digits: int = 3) -> Column:
 
     At least one fractional digit is written (``1.0``, ``-1.25``, ``0.0``);
     this is how Python prints such a float.  Integer arithmetic only (the
-    scaled value is within a rounding error of an integer).  NULL stays NULL.
+    scaled value is within a rounding error of an integer).  Values too large
+    for that have no fraction and keep Spark's own text.  NULL stays NULL.
     """
     scale = 10 ** digits
     scaled = F.floor(F.abs(value) * F.lit(float(scale)) + F.lit(0.5)).cast("long")
@@ -84,5 +94,6 @@ def short_decimal(value: Column, digits: int = 3) -> Column:
                       F.lpad((frac / F.lit(step)).cast("long").cast("string"), width, "0")
                       ).otherwise(text)
     sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(sign, units, F.lit("."), text))
+    return (F.when(value.isNull(), F.lit(None).cast("string"))
+            .when(F.abs(value) < F.lit(2.0 ** 52 / scale), F.concat(sign, units, F.lit("."), text))
+            .otherwise(value.cast("string")))

@@ -22,7 +22,7 @@ from aurum.operators import (
     answers, checks, dedup, history, models, prices, prompts, reports, retrieval, signals,
 )
 from aurum.plans import enrich, ingest
-from aurum.session import fresh_path, use_utc
+from aurum.session import fresh_path, use_utc, work_dir
 from aurum.sources import exports, messages, quotes, read_table, tables
 from aurum.streaming import ingest as stream_ingest
 from aurum.streaming import live
@@ -399,6 +399,17 @@ def run_write_analysis_once(spark: SparkSession, folder: str, path: str | None =
     return tables.read_analysis_table(spark, path)
 
 
+def run_create_tables(spark: SparkSession, folder: str, location: str | None = None,
+                      raw_name: str = "raw_prices", analysis_name: str = "enriched_analysis") -> DataFrame:
+    """Both catalogue tables created anew and loaded; rows per daily partition, read by name."""
+    raw, analysis = _raw(spark, folder), _analysis(spark, folder)
+    tables.create_tables(spark, location or work_dir(spark), raw_name, analysis_name)
+    tables.write_raw_prices(spark, raw, raw_name)
+    tables.write_analysis_once(spark, analysis, analysis_name)
+    return tables.partition_sizes(spark, {"raw_prices": (raw_name, "ingestion_date"),
+                                          "enriched_analysis": (analysis_name, "run_date")})
+
+
 def run_stamp_tick_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Natural-key identifier and stamping time of every stored tick."""
     return dedup.stamp_tick_ids(_raw(spark, folder))
@@ -477,7 +488,16 @@ def run_consume_ticks_to_raw(spark: SparkSession, folder: str,
         streaming.stream_table(spark, folder, "tick_messages"), f"{base}/raw_prices",
         f"{base}/rejects", f"{base}/_checkpoint")
     query.awaitTermination()
-    return stream_ingest.read_consumed(spark, f"{base}/raw_prices")
+    return tables.read_raw_table(spark, f"{base}/raw_prices")
+
+
+def run_load_raw_layer(spark: SparkSession, folder: str, table: str | None = None,
+                       state_path: str | None = None) -> DataFrame:
+    """Stored ticks, the tick topic and landed responses in one raw price table."""
+    raw = _raw(spark, folder)
+    return ingest.load_raw_layer(
+        spark, raw, streaming.stream_table(spark, folder, "tick_messages"), _responses(spark, folder),
+        table or fresh_path(spark, "raw-layer"), state_path or fresh_path(spark, "raw-layer-state"))
 
 
 def run_dedup_tick_stream(spark: SparkSession, folder: str) -> DataFrame:

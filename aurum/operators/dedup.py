@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from aurum.functions.ids import tick_key_id
 from aurum.schemas import RAW_PRICE_COLUMNS
-from aurum.session import path_exists
-from aurum.sources.tables import read_raw_table, write_raw_prices
+from aurum.sources.tables import read_raw_table, stored_on_days_of, table_exists, write_raw_prices
 
 NATURAL_KEY = ("metal", "ingestion_timestamp", "airflow_run_id")
 _REST = ("event_id", "price_usd", "api_timestamp")
@@ -47,6 +46,17 @@ def _key_match(left: DataFrame, right: DataFrame):
     return [left[k].eqNullSafe(right[k]) for k in NATURAL_KEY]
 
 
+def without_stored_polls(spark: SparkSession, ticks: DataFrame, table: str) -> DataFrame:
+    """Ticks of polls that the raw table doesn't hold yet, by natural key, null equal to null.
+
+    Reads the keys of the days that ``ticks`` has rows for.
+    """
+    if not table_exists(spark, table):
+        return ticks
+    stored = stored_on_days_of(spark, ticks, table).select(*NATURAL_KEY)
+    return ticks.join(stored, _key_match(ticks, stored), "left_anti")
+
+
 def merge_new_ticks(spark: SparkSession, batch: DataFrame, target_path: str) -> DataFrame:
     """Insert into a deduplicated tick table only the polls it does not hold yet.
 
@@ -55,11 +65,7 @@ def merge_new_ticks(spark: SparkSession, batch: DataFrame, target_path: str) ->
     first-processed row.  Existing rows never change, so merging the same
     batch again adds nothing.  Returns the target table after the merge.
     """
-    fresh = dedup_raw_ticks(batch)
-    if path_exists(spark, target_path):
-        current = read_raw_table(spark, target_path).select(*NATURAL_KEY)
-        fresh = fresh.join(current, _key_match(fresh, current), "left_anti")
-    write_raw_prices(spark, fresh, target_path)
+    write_raw_prices(spark, without_stored_polls(spark, dedup_raw_ticks(batch), target_path), target_path)
     return read_raw_table(spark, target_path).select(*RAW_PRICE_COLUMNS)
 
 

@@ -24,9 +24,14 @@ MESSAGE_FIELDS = [f.name for f in TICK_MESSAGE.fields]
 def _decode(value: Column) -> tuple[Column, Column]:
     """(top-level raw fields or NULL when not an object, typed message fields)."""
     typed = F.from_json(value, TICK_MESSAGE)
-    # A price in quotes is text, even where it reads as a number that isn't finite.
-    price = F.when(~value.rlike(r'"price_usd"\s*:\s*"'), typed["price_usd"])
-    return json_object(value), typed.withField("price_usd", price)
+    # Of texts, only "NaN" and "Infinity" are decoded as numbers; they stay texts.
+    price = typed["price_usd"]
+    number = F.when(_is_finite(price) | ~value.rlike(r'"price_usd"\s*:\s*"'), price)
+    return json_object(value), typed.withField("price_usd", number)
+
+
+def _is_finite(number: Column) -> Column:
+    return ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
 
 
 # Date and time in ISO layout; an offset may follow and is dropped.
@@ -62,7 +67,7 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
     price = typed["price_usd"]
     present = F.coalesce(F.map_contains_key(raw, F.lit("price_usd")), F.lit(False)) \
         & F.try_element_at(raw, F.lit("price_usd")).isNotNull()
-    finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
+    finite = price.isNotNull() & _is_finite(price)
     reason = (F.when(raw.isNull(), F.lit(REASON_CORRUPT))
               .when(~present, F.lit(REASON_MISSING_PRICE))
               .when(~finite, F.lit(REASON_BAD_PRICE)))

@@ -31,9 +31,11 @@ def read_quote_responses(responses: DataFrame) -> DataFrame:
     """
     fields = json_object(F.col("body"))
     typed = F.from_json(F.col("body"), "success boolean, timestamp bigint")
-    # Decoded as texts, so that one odd rate leaves the others as they are.
-    rates = F.transform_values(F.from_json(F.col("body"), "rates map<string,string>")["rates"],
-                               lambda _, rate: rate.try_cast("double"))
+    # Decoded one by one, so that an odd rate (a text, say) is NULL and the others stay.
+    rates = F.transform_values(
+        F.from_json(F.col("body"), "rates map<string,variant>")["rates"],
+        lambda _, rate: F.when(F.schema_of_variant(rate).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+                               F.try_variant_get(rate, "$", "double")))
     parsed = fields.isNotNull()
     rates_text = F.ltrim(F.try_element_at(fields, F.lit("rates")))
     rates_object = F.coalesce(F.startswith(rates_text, F.lit("{")), F.lit(False))

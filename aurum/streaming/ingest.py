@@ -2,74 +2,84 @@
 
 ``consume_ticks_to_raw`` is the long-lived consumer: every micro-batch is
 validated, conformed and stamped, valid ticks are appended to the raw table
-(partitioned by ingestion date) and rejects to a reject table with their
-record position and reason.  Offsets live in the checkpoint and advance only
-after the batch is written, so a failed write fails the batch and a restart
-neither skips nor repeats records.  Each batch writes into its own
-``batch_id`` sub-partitions with dynamic overwrite, so a retried batch
-replaces its earlier attempt instead of adding to it.
+(partitioned by ingestion date, like every other writer's) and rejects to a
+reject table with their record position and reason.  Offsets live in the
+checkpoint and advance only after the batch is written, so a failed write
+fails the batch and a restart neither skips nor repeats records.  Before a
+batch writes, its write time is noted; when it is tried again, it keeps that
+time and adds only the rows that the first attempt didn't get to write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from aurum.schemas import RAW_PRICE_COLUMNS
+from aurum.session import path_exists
 from aurum.sources.messages import conform_ticks, stamp_ticks, validate_ticks
-from aurum.sources.tables import RAW_TABLE_SCHEMA
+from aurum.sources.tables import stored_on_days_of, table_exists, write_raw_prices
 
-STREAM_RAW_SCHEMA = StructType(RAW_TABLE_SCHEMA.fields + [StructField("batch_id", LongType())])
 NATURAL_KEY = ["metal", "ingestion_timestamp", "airflow_run_id"]
 
 
-def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+def _write_time(spark: SparkSession, batches_path: str, batch_id: int) -> tuple[int, bool]:
+    """When a batch was first written, in epoch microseconds, and whether that was before now."""
+    path = f"{batches_path}/batch_id={batch_id}"
+    noted = lambda: spark.read.schema("write_time long").parquet(path).agg(F.min("write_time")).first()[0]
+    earlier = noted() if path_exists(spark, path) else None
+    if earlier is not None:
+        return earlier, True
+    spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("write_time")).write.mode("append").parquet(path)
+    return noted(), False
 
 
-def write_tick_batch(table_path: str, rejects_path: str):
-    """The ``foreachBatch`` function of the consumer: store valid ticks and rejects."""
+def write_tick_batch(table: str, rejects_path: str, batches_path: str | None = None):
+    """The ``foreachBatch`` function of the consumer: store valid ticks and rejects.
+
+    ``batches_path`` (default: ``<rejects_path>_batches``) keeps the write
+    time of each batch.
+    """
+    batches_path = batches_path or f"{rejects_path.rstrip('/')}_batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         validated = validate_ticks(batch).persist()
         try:
-            ticks = (stamp_ticks(conform_ticks(validated))
-                     .select(*RAW_PRICE_COLUMNS, "ingestion_date")
-                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            _overwrite_batch(ticks.hint("rebalance", "ingestion_date")
-                             .sortWithinPartitions("ingestion_date", "metal", "ingestion_timestamp"),
-                             table_path, ["ingestion_date", "batch_id"])
-            rejects = (validated.where(~F.col("valid"))
-                       .select("topic", "partition", "offset", "value", "reason")
-                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            _overwrite_batch(rejects, rejects_path, ["batch_id"])
+            write_time, again = _write_time(spark, batches_path, batch_id)
+            ticks = stamp_ticks(conform_ticks(validated), F.timestamp_micros(F.lit(write_time))).select(*RAW_PRICE_COLUMNS)
+            if again and table_exists(spark, table):
+                written = stored_on_days_of(spark, ticks, table).where(
+                    F.unix_micros("processed_at") == F.lit(write_time))
+                ticks = ticks.exceptAll(written.select(*RAW_PRICE_COLUMNS))
+            write_raw_prices(spark, ticks, table)
+            (validated.where(~F.col("valid"))
+             .select("topic", "partition", "offset", "value", "reason")
+             .withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(rejects_path))
         finally:
             validated.unpersist()
 
     return write
 
 
-def consume_ticks_to_raw(source: DataFrame, table_path: str, rejects_path: str,
+def consume_ticks_to_raw(source: DataFrame, table: str, rejects_path: str,
                          checkpoint: str, available_now: bool = True):
     """Start the consumer over a stream of topic records; returns the query.
 
+    ``table`` may hold rows of other writers; they aren't touched.
+
     With ``available_now`` it processes everything available and stops (a
     catch-up run); otherwise it keeps running every few seconds.
     """
-    writer = (source.writeStream.foreachBatch(write_tick_batch(table_path, rejects_path))
+    writer = (source.writeStream.foreachBatch(write_tick_batch(table, rejects_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-def read_consumed(spark, table_path: str) -> DataFrame:
-    """The raw table written by the consumer (batch sub-partitions hidden)."""
-    return spark.read.schema(STREAM_RAW_SCHEMA).parquet(table_path).drop("batch_id")
-
-
 def dedup_tick_stream(source: DataFrame, watermark: str | None = None) -> DataFrame:
     """Valid, conformed records with each natural key passed on once.
 

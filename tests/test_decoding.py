@@ -4,7 +4,7 @@ import datetime as dt
 
 from aurum.sources.exports import read_report_exports
 from aurum.sources.messages import _wall_time, read_tick_messages, validate_ticks
-from aurum.sources.quotes import check_quote_responses, unpivot_quote_rates
+from aurum.sources.quotes import check_quote_responses, read_quote_responses, unpivot_quote_rates
 
 
 def test_one_textual_rate_keeps_the_others(spark):
@@ -37,3 +37,19 @@ def test_exports_are_arrays_of_objects_only(spark):
     for content, expected in files.items():
         rows = spark.createDataFrame([("exports/latest/1/a.json", content)], "path string, content string")
         assert [r["ok"] for r in read_report_exports(rows).collect()] == expected, content
+
+
+def test_rates_are_numbers_only(spark):
+    """Texts that read like numbers aren't rates; the body is made up."""
+    body = '{"success": true, "rates": {"a": " 7d", "b": "12.5", "c": null, "d": 5, "e": {"x": 1}, "f": true, "g": -1.25e2}}'
+    rows = spark.createDataFrame([(body, None, "r")], "body string, fetched_at timestamp, run_id string")
+    assert read_quote_responses(rows).first()["rates"] == {
+        "a": None, "b": None, "c": None, "d": 5.0, "e": None, "f": None, "g": -125.0}
+
+
+def test_a_nested_field_does_not_hide_the_price(spark):
+    values = ['{"price_usd": 5, "source": {"price_usd": "5.0"}}', '{"price_usd": "5"}', '{"price_usd": "Infinity"}']
+    rows = spark.createDataFrame([("t", 0, i, None, v) for i, v in enumerate(values)],
+                                 "topic string, partition int, offset long, timestamp timestamp, value string")
+    assert [r["price_usd"] for r in read_tick_messages(rows).orderBy("offset").collect()] == [5.0, None, None]
+    assert [r["reason"] for r in validate_ticks(rows).orderBy("offset").collect()] == [None, "bad_price", "bad_price"]

@@ -123,3 +123,22 @@ def test_live_enrichment_in_two_batches(spark, data_root):
     cols = ["run_id", "question", "answer", "data_window_start", "data_window_end"]
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_a_retried_session_has_one_stored_completion(spark):
+    """The generators are made up: one always fails, one always answers."""
+    prompts = spark.createDataFrame([("a", "p"), ("b", "p")], "session_id string, prompt string")
+    store = fresh_path(spark, "test-completions")
+
+    def run(generate):
+        pending = models.pending_prompts(spark, prompts, store)
+        generator = type("Stub", (), {"generate": staticmethod(generate)})()
+        found = models.store_completions(spark, models.generate_completions(pending, generator), store).collect()
+        return sorted((r.session_id, r.completion, r.error is None) for r in found)
+
+    def fail(prompt):
+        raise RuntimeError("no model")
+
+    assert run(fail) == [("a", None, False), ("b", None, False)]
+    assert run(lambda prompt: "text") == [("a", "text", True), ("b", "text", True)]
+    assert run(fail) == [("a", "text", True), ("b", "text", True)]

@@ -11,6 +11,7 @@ from aurum.operators import prices
 from aurum.session import fresh_path
 from aurum.sources import messages, read_table
 from aurum.streaming import ingest as stream_ingest
+from aurum.sources.tables import read_raw_table, write_raw_prices
 from aurum.streaming import live
 from tests.conftest import same_rows
 
@@ -20,10 +21,10 @@ def test_consumer_restart_neither_skips_nor_repeats(spark, odd):
     source = streaming.stream_table(spark, odd, "tick_messages")
     args = (f"{base}/raw", f"{base}/rejects", f"{base}/_checkpoint")
     stream_ingest.consume_ticks_to_raw(source, *args).awaitTermination()
-    first = stream_ingest.read_consumed(spark, f"{base}/raw").count()
+    first = read_raw_table(spark, f"{base}/raw").count()
     stream_ingest.consume_ticks_to_raw(streaming.stream_table(spark, odd, "tick_messages"),
                                        *args).awaitTermination()
-    table = stream_ingest.read_consumed(spark, f"{base}/raw")
+    table = read_raw_table(spark, f"{base}/raw")
     topic = read_table(spark, odd, "tick_messages")
     valid = messages.validate_ticks(topic).where("valid").count()
     assert first == table.count() == valid
@@ -40,11 +41,24 @@ def test_write_tick_batch_replaces_a_retried_batch(spark, sf001):
     writer(topic, 7)
     writer(topic, 7)
     writer(topic.limit(10), 8)
-    table = stream_ingest.read_consumed(spark, f"{base}/raw")
+    table = read_raw_table(spark, f"{base}/raw")
     valid = messages.validate_ticks(topic).where("valid").count()
     assert table.count() == valid + messages.validate_ticks(topic.limit(10)).where("valid").count()
 
 
+def test_a_half_written_batch_is_completed(spark, odd):
+    """The first attempt got only some of its rows into the table."""
+    base = fresh_path(spark, "test-half")
+    topic = read_table(spark, odd, "tick_messages")
+    stream_ingest.write_tick_batch(f"{base}/raw", f"{base}/rejects")(topic, 3)
+    whole = read_raw_table(spark, f"{base}/raw")
+    write_raw_prices(spark, whole.where(F.col("ingestion_timestamp") < "2026-04-10"), f"{base}/part")
+    write = stream_ingest.write_tick_batch(f"{base}/part", f"{base}/rejects")
+    write(topic, 3)
+    part = read_raw_table(spark, f"{base}/part")
+    assert part.exceptAll(whole).count() == whole.exceptAll(part).count() == 0
+
+
 def test_dedup_stream_emits_each_key_once(spark, odd):
     got = jobs.run_dedup_tick_stream(spark, odd)
     conformed = messages.conform_ticks(messages.validate_ticks(read_table(spark, odd, "tick_messages")))
@@ -124,10 +138,10 @@ def test_consumer_over_many_batches_and_a_restart(spark, odd):
     for _ in range(2):
         source = streaming.stream_table(spark, f"{base}/in", "tick_messages", max_files_per_trigger=1)
         stream_ingest.consume_ticks_to_raw(source, *args).awaitTermination()
-    table = stream_ingest.read_consumed(spark, f"{base}/raw")
+    table = read_raw_table(spark, f"{base}/raw")
     valid = messages.validate_ticks(topic).where("valid")
     assert table.count() == valid.count()
-    assert spark.read.parquet(f"{base}/raw").select("batch_id").distinct().count() >= 2
+    assert table.select("processed_at").distinct().count() >= 2  # one write time per batch
 
 
 def test_change_log_reads_the_newest_row_per_key(spark):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from aurum import jobs, streaming
 from aurum.operators.dedup import dedup_raw_ticks, merge_new_ticks
+from aurum.plans import ingest
 from aurum.schemas import ANALYSIS_COLUMNS, RAW_PRICE_COLUMNS
 from aurum.session import fresh_path
 from aurum.sources import exports, read_table, tables
@@ -12,6 +14,7 @@ from aurum.sources.tables import (
     read_analysis_table, read_raw_table, scan_prices_since, write_analysis_once,
     write_raw_prices,
 )
+from tests.conftest import duck, raw_frame, same_rows
 
 
 def test_raw_round_trip_keeps_nulls_and_micros_and_appends(spark, odd):
@@ -77,17 +80,47 @@ def test_export_round_trip(spark, odd):
     assert " UTC\"" in line and "." in line.split("run_at\":\"")[1][:27]
 
 
-def test_catalog_tables(spark):
-    location = fresh_path(spark, "test-catalog")
-    tables.create_tables(spark, location, reset=True, raw_name="t_raw", analysis_name="t_analysis")
+def test_catalogue_tables_show_every_write(spark, odd):
+    names = {"raw_name": "t_raw", "analysis_name": "t_analysis"}
+    found = [jobs.run_create_tables(spark, odd, **names).collect() for _ in range(2)]
+    assert same_rows(*found) and same_rows(found[0], duck(odd, tables.CREATE_TABLES_SQL))
     assert [c.name for c in spark.catalog.listColumns("t_raw")][:7] == RAW_PRICE_COLUMNS
     assert [c.name for c in spark.catalog.listColumns("t_analysis")][:6] == ANALYSIS_COLUMNS
+    assert all(c.description for name in ("t_raw", "t_analysis") for c in spark.catalog.listColumns(name))
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES t_raw").collect()}
     assert props.get("layer") == "raw"
+    rows, late = spark.table("t_raw").count(), raw_frame(spark, [("new", "XAU", 1.0, "2031-01-01 10:00")])
+    write_raw_prices(spark, late, "t_raw")  # a day that no partition existed for
+    assert spark.table("t_raw").count() == rows + 1
+    assert merge_new_ticks(spark, late, "t_raw").count() == rows + 1
+    write_analysis_once(spark, read_table(spark, odd, "enriched_analysis"), "t_analysis")
+    assert spark.table("t_analysis").count() == sum(r.row_count for r in found[0] if r.table_name == "enriched_analysis")
+
+
+def test_all_writers_share_one_raw_table(spark, odd):
+    base = fresh_path(spark, "test-layer")
+    load = lambda ticks: ingest.load_raw_layer(
+        spark, ticks, streaming.stream_table(spark, odd, "tick_messages"),
+        read_table(spark, odd, "quote_responses"), f"{base}/raw", f"{base}/state")
+    raw = read_table(spark, odd, "raw_prices")
+    table = load(raw)
+    rejects = spark.read.parquet(f"{base}/state/response_rejects").count()
+    consumed = jobs.run_consume_ticks_to_raw(spark, odd)
+    polled = jobs.run_ingest_quotes_to_raw(spark, odd)
+    content = [name for name in table.columns if name not in ("event_id", "processed_at")]
+    key = ["metal", "ingestion_timestamp", "airflow_run_id"]
+    earlier = {tuple(r) for r in raw.select(*key).union(consumed.select(*key)).collect()}
+    expected = [tuple(r) for part in (raw.withColumn("ingestion_date", F.to_date("ingestion_timestamp")), consumed)
+                for r in part.select(*content).collect()]
+    expected += [tuple(r[c] for c in content) for r in polled.collect() if tuple(r[k] for k in key) not in earlier]
+    assert same_rows(table.select(*content).collect(), expected)
+    assert raw.exceptAll(table.select(*RAW_PRICE_COLUMNS)).count() == 0
+    again = load(raw.limit(0))  # the stream and the responses once more
+    assert again.count() == len(expected)
+    assert spark.read.parquet(f"{base}/state/response_rejects").count() == rejects > 0
 
 
 def test_jobs_run_on_a_partitioned_store(spark, sf001):
-    from aurum import jobs
     from aurum.functions.time import latest_close
     raw = read_table(spark, sf001, "raw_prices")
     base = fresh_path(spark, "test-store-folder")

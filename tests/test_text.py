@@ -65,3 +65,12 @@ def test_chunk_line_layout(spark):
 def test_strip_removes_line_ends(spark):
     df = spark.createDataFrame([("\r\n\t x y \n",)], "s string")
     assert df.select(strip(F.col("s"))).first()[0] == "x y"
+
+
+def test_zero_keeps_its_sign_and_huge_prices_their_digits(spark):
+    values = [-0.0, 0.0, -0.001, 1e15, 2.0 ** 52 - 0.5, 2.0 ** 52, 1e17, -1e18, 1.2345678901234567e20, 1e23, 1e36]
+    assert _fixed(spark, values) == [f"{v:.2f}" for v in values]
+    assert _fixed(spark, [1e300, float("inf"), float("nan")]) == ["1.0E300", "Infinity", "NaN"]
+    df = spark.createDataFrame([(v,) for v in (1e17, -1e17, 1e300, 0.0005)], "v double")
+    assert [r[0] for r in df.select(round_half_away(F.col("v"), 3)).collect()] == [1e17, -1e17, 1e300, 0.001]
+    assert [r[0] for r in df.select(short_decimal(F.col("v"), 3)).collect()][:3] == ["1.0E17", "-1.0E17", "1.0E300"]
