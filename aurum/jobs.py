@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aurum import streaming
 from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micros
 from aurum.operators import (
-    answers, checks, dedup, history, models, prices, prompts, reports, retrieval, signals,
+    answers, checks, dedup, history, models, prices, prompts, quoted_prices, reports, retrieval, signals,
 )
 from aurum.plans import enrich, ingest
 from aurum.session import fresh_path, use_utc, work_dir
@@ -88,6 +88,11 @@ def run_volatility_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.volatility_spikes(_raw(spark, folder))
 
 
+def run_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly open, high, low and close prices of each metal."""
+    return prices.price_bars(_raw(spark, folder))
+
+
 # -- whole-history sessions --------------------------------------------------
 
 def run_sliding_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +120,16 @@ def run_freshness_gate_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.freshness_gate_history(_raw(spark, folder))
 
 
+def run_late_data_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysis runs whose session gained ticks afterwards, and what those change."""
+    return history.late_data_impact(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_analysis_schedule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed, incomplete and unexpected analysis runs by half hour."""
+    return history.analysis_schedule_audit(_analysis(spark, folder), _raw(spark, folder))
+
+
 # -- market questions --------------------------------------------------------
 
 def run_trend_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -568,3 +583,8 @@ def run_ratio_answer_check(spark: SparkSession, folder: str) -> DataFrame:
 def run_trend_answer_check(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trend answers, metal by metal, against the computed trends."""
     return checks.trend_answer_check(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_quoted_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dollar price quoted in a stored answer against the prices of its session."""
+    return quoted_prices.quoted_price_check(_analysis(spark, folder), _raw(spark, folder))

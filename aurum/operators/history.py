@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.numeric import pct_change, round_half_away, trend_icon
-from aurum.functions.time import SCHEDULE_US, SESSION_US, floor_to
+from aurum.functions.time import SCHEDULE_US, SESSION_US, bucket_start, floor_to
 from aurum.operators.prices import TICK_ORDER, TS, history_ticks
 
 SLOTS_PER_SESSION = SESSION_US // SCHEDULE_US
@@ -139,6 +139,59 @@ def freshness_gate_history(raw: DataFrame) -> DataFrame:
             .withColumn("is_fresh", F.col("row_count") > 0))
 
 
+def late_data_impact(analysis: DataFrame, raw: DataFrame) -> DataFrame:
+    """What ticks stored after a run had read its session change in that session.
+
+    A run reads its session at ``as_of``, its start floored to the half hour.
+    Ticks are summed up by the half hour of their poll and the half hour in
+    which they were stored; both are whole sessions' steps, so a summary is
+    late for a session as a whole or not at all.  One row per run and metal
+    with a late tick; changes are in percent, from first to last tick.
+    """
+    step = F.lit(SCHEDULE_US)
+    tick = F.struct(*TICK_ORDER, "price_usd")
+    slots = history_ticks(raw).groupBy(
+        "metal", floor_to(F.col(TS), SCHEDULE_US).alias("slot"),
+        # From one session length on, a tick is late for all sessions of its slot.
+        F.least(floor_to(F.col("processed_at"), SCHEDULE_US), floor_to(F.col(TS), SCHEDULE_US) + F.lit(SESSION_US)).alias("stored"),
+    ).agg(F.min(tick).alias("first"), F.max(tick).alias("last"), F.count("*").alias("ticks"))
+    sessions = slots.select("*", F.explode(F.sequence(
+        F.col("slot") + step, F.col("slot") + F.lit(SESSION_US), step)).alias("end"))
+    late = F.col("stored") >= F.col("end")
+    change = lambda first, last: round_half_away(pct_change(F.col(f"{last}.price_usd"), F.col(f"{first}.price_usd")), 3)
+    impact = sessions.groupBy("end", "metal").agg(
+        F.sum(F.when(late, F.col("ticks")).otherwise(0)).alias("late_ticks"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min(F.when(~late, F.col("first"))).alias("seen_first"), F.max(F.when(~late, F.col("last"))).alias("seen_last"),
+    ).where("late_ticks > 0").select(
+        "end", "metal", "late_ticks", change("seen_first", "seen_last").alias("seen_pct_change"),
+        change("first", "last").alias("full_pct_change"))
+    runs = analysis.groupBy("run_id").agg(floor_to(F.min("run_at"), SCHEDULE_US).alias("end"))
+    return runs.join(impact, "end").select(
+        "run_id", F.timestamp_micros("end").alias("as_of"), "metal", "late_ticks", "seen_pct_change", "full_pct_change",
+        (~F.col("seen_pct_change").eqNullSafe(F.col("full_pct_change"))).alias("changed"))
+
+
+def analysis_schedule_audit(analysis: DataFrame, raw: DataFrame, complete_rows: int = 5) -> DataFrame:
+    """Every half hour that should have an analysis run or has one, and how that went.
+
+    A run belongs to the half hour in which it started.  ``MISSED``: prices
+    were fresh and no run was stored; ``INCOMPLETE``: no run there has
+    ``complete_rows`` rows; ``UNEXPECTED``: runs without fresh prices.
+    """
+    runs = (analysis.groupBy("run_id")
+            .agg(bucket_start(F.min("run_at"), SCHEDULE_US).alias("as_of"), F.count("*").alias("rows"))
+            .groupBy("as_of").agg(F.count("*").alias("runs"), F.count_if(F.col("rows") < complete_rows).alias("incomplete_runs")))
+    gate = freshness_gate_history(raw).select("as_of", "is_fresh")
+    zero = F.lit(0).cast("long")
+    both = gate.join(runs, "as_of", "full").select(
+        "as_of", F.coalesce("is_fresh", F.lit(False)).alias("is_fresh"), F.coalesce("runs", zero).alias("runs"),
+        F.coalesce("incomplete_runs", zero).alias("incomplete_runs")).where("is_fresh or runs > 0")
+    return both.withColumn("status", F.expr("""
+        CASE WHEN NOT is_fresh THEN 'UNEXPECTED' WHEN runs = 0 THEN 'MISSED'
+             WHEN runs = incomplete_runs THEN 'INCOMPLETE' ELSE 'DONE' END"""))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), used by the tests.  Sessions are enumerated from each tick's slot.
 
@@ -206,3 +259,36 @@ SELECT as_of, count(*) AS session_rows, count(*) FILTER (WHERE j = 1) AS row_cou
        count(*) FILTER (WHERE j = 1) > 0 AS is_fresh
 FROM t GROUP BY as_of
 """
+
+LATE_DATA_IMPACT_SQL = """
+WITH r AS (
+  SELECT run_id, to_timestamp(floor(epoch(min(run_at)) / 1800) * 1800) AS as_of
+  FROM enriched_analysis GROUP BY run_id),
+e AS (
+  SELECT run_id, as_of, metal, count(*) FILTER (processed_at >= as_of) AS late_ticks,
+         arg_min(price_usd, (ingestion_timestamp, event_id)) FILTER (processed_at < as_of) AS f0,
+         arg_max(price_usd, (ingestion_timestamp, event_id)) FILTER (processed_at < as_of) AS l0,
+         arg_min(price_usd, (ingestion_timestamp, event_id)) AS f1,
+         arg_max(price_usd, (ingestion_timestamp, event_id)) AS l1
+  FROM r JOIN raw_prices t ON t.ingestion_timestamp >= as_of - INTERVAL 6 HOUR AND t.ingestion_timestamp < as_of
+  WHERE metal IS NOT NULL GROUP BY ALL),
+x AS (
+  SELECT *, (l0 - f0) / NULLIF(f0, 0) * 100 AS c0, (l1 - f1) / NULLIF(f1, 0) * 100 AS c1 FROM e WHERE late_ticks > 0),
+c AS (
+  SELECT run_id, as_of, metal, late_ticks, sign(c0) * floor(abs(c0) * 1000 + 0.5) / 1000 + 0.0 AS seen,
+         sign(c1) * floor(abs(c1) * 1000 + 0.5) / 1000 + 0.0 AS whole FROM x)
+SELECT *, seen IS DISTINCT FROM whole FROM c
+"""
+
+ANALYSIS_SCHEDULE_AUDIT_SQL = """
+WITH r AS (
+  SELECT run_id, to_timestamp(floor(epoch(min(run_at)) / 1800) * 1800) AS as_of, count(*) AS n
+  FROM enriched_analysis GROUP BY run_id),
+a AS (SELECT as_of, count(*) AS runs, count(*) FILTER (n < 5) AS incomplete_runs FROM r GROUP BY as_of),
+g AS (SELECT DISTINCT to_timestamp((floor(epoch(ingestion_timestamp) / 1800) + 1) * 1800) AS as_of
+      FROM raw_prices WHERE ingestion_timestamp IS NOT NULL)
+SELECT coalesce(g.as_of, a.as_of), g.as_of IS NOT NULL, coalesce(runs, 0), coalesce(incomplete_runs, 0),
+       CASE WHEN g.as_of IS NULL THEN 'UNEXPECTED' WHEN runs IS NULL THEN 'MISSED'
+            WHEN runs = incomplete_runs THEN 'INCOMPLETE' ELSE 'DONE' END
+FROM g FULL JOIN a ON g.as_of = a.as_of
+"""

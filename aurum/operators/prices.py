@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 from aurum.functions.numeric import pct_change, round_half_away, trend_icon
 from aurum.functions.time import (
-    FRESHNESS_US, HOUR_US, SESSION_US, floor_to, in_window, instant, micros_to_date,
+    FRESHNESS_US, HOUR_US, SESSION_US, bucket_start, floor_to, in_window, instant, micros_to_date,
 )
 
 TS = "ingestion_timestamp"
 # Order of a tick within its metal: time, then id as the tie breaker.
 TICK_ORDER = (TS, "event_id")
-# Width of the time segments that split one metal's history across tasks.
+# Width of the time segments that split one metal's history across tasks, and
+# how many different ticks one may hold before it is split further.
 DEFAULT_SEGMENT_US = HOUR_US
+SEGMENT_TICKS = 100_000
 
 
 def _ordered(*extra: str):
@@ -142,8 +144,22 @@ def window_bounds(raw: DataFrame, as_of_us: int, duration_us: int = SESSION_US)
                     "tick_count"))
 
 
+def _segments(ticks: DataFrame, segment_us: int, most_ticks: int) -> DataFrame:
+    """Add ``_seg``, which numbers stretches of each metal's time in order.
+
+    Stretches are ``segment_us`` long; one with over ``most_ticks`` ticks (many
+    pollers of one metal) is cut into equal parts that hold that many on average.
+    """
+    ticks = ticks.withColumn("_seg", floor_to(F.col(TS), segment_us))
+    crowded = (ticks.groupBy("metal", "_seg").agg(F.ceil(F.count("*") / F.lit(most_ticks)).alias("_parts"))
+               .where("_parts > 1"))
+    part = F.floor((F.unix_micros(TS) - F.col("_seg")) / (F.lit(float(segment_us)) / F.coalesce("_parts", F.lit(1))))
+    return (ticks.join(crowded, ["metal", "_seg"], "left")
+            .withColumn("_seg", F.col("_seg") + part).drop("_parts"))
+
+
 def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
-                   seed: DataFrame | None = None) -> DataFrame:
+                   seed: DataFrame | None = None, segment_ticks: int = SEGMENT_TICKS) -> DataFrame:
     """Add ``prev_price``: the price of the same metal's previous tick, however old.
 
     Exact copies of a row are first collapsed into one row with a count, in
@@ -151,7 +167,7 @@ def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
     times costs one row downstream; the copies come back at the end, each
     after the first having the copy before it (the same price) as
     predecessor.  The window then runs per (metal, time segment), so a hot
-    metal's history is spread over many tasks.  The first tick of a segment
+    metal's history, and a crowded hour of it, is spread over many tasks.  The first tick of a segment
     takes the last price of the metal's latest earlier non-empty segment
     from a carry table with one row per (metal, segment); that table is tiny
     next to the ticks.  The join and the window share one hash partitioning
@@ -160,7 +176,7 @@ def previous_price(ticks: DataFrame, segment_us: int = DEFAULT_SEGMENT_US,
     """
     columns = ticks.columns
     distinct = ticks.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    seg = distinct.withColumn("_seg", floor_to(F.col(TS), segment_us))
+    seg = _segments(distinct, segment_us, segment_ticks)
     carry = (seg.groupBy("metal", "_seg").agg(F.max(_ordered("price_usd")).alias("_last"))
              .withColumn("_carry", F.lag("_last.price_usd")
                          .over(Window.partitionBy("metal").orderBy("_seg")))
@@ -207,6 +223,21 @@ def volatility_spikes(raw: DataFrame, threshold: float = 0.3,
             .orderBy(F.col(TS).desc(), "metal"))
 
 
+def price_bars(raw: DataFrame, length_us: int = HOUR_US) -> DataFrame:
+    """Open, high, low and close price of each metal in every interval with a usable tick.
+
+    Usable ticks have a metal, a time and a finite price above 0.  Intervals
+    are aligned to the epoch.  ``polls`` counts the different (time, run) pairs.
+    """
+    ticks = history_ticks(raw).where((F.col("price_usd") > 0) & (F.col("price_usd") < float("inf")))
+    bars = ticks.groupBy("metal", bucket_start(F.col(TS), length_us).alias("bar_start")).agg(
+        F.min(_ordered("price_usd")).alias("first"), F.max(_ordered("price_usd")).alias("last"),
+        F.max("price_usd").alias("high"), F.min("price_usd").alias("low"),
+        F.count_distinct(F.struct(TS, "airflow_run_id")).alias("polls"))
+    return bars.select("metal", "bar_start", F.col("first.price_usd").alias("open"), "high", "low",
+                       F.col("last.price_usd").alias("close"), "polls")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB, tables registered as views under their names), used by
 # the tests.  The
@@ -308,3 +339,13 @@ FROM (
 WHERE abs(x) > 0.3
 ORDER BY ingestion_timestamp DESC
 """
+
+PRICE_BARS_SQL = """
+SELECT metal, to_timestamp(floor(epoch(ingestion_timestamp) / 3600) * 3600) AS bar_start,
+       arg_min(price_usd, (ingestion_timestamp, event_id)) AS open, max(price_usd) AS high,
+       min(price_usd) AS low, arg_max(price_usd, (ingestion_timestamp, event_id)) AS close,
+       count(DISTINCT (ingestion_timestamp, airflow_run_id)) AS polls
+FROM raw_prices
+WHERE metal IS NOT NULL AND ingestion_timestamp IS NOT NULL AND price_usd > 0 AND isfinite(price_usd)
+GROUP BY ALL
+"""

@@ -139,3 +139,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on the file system that holds them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(found) or []]
