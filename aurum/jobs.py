@@ -488,10 +488,9 @@ def _stream_raw(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.stream_table(spark, folder, "raw_prices")
 
 
-def _run_stream(df: DataFrame, write_batch, name: str, spark: SparkSession,
-                output_mode: str = "update") -> None:
-    checkpoint = fresh_path(spark, f"{name}-checkpoint")
-    streaming.drain(df.writeStream.outputMode(output_mode).foreachBatch(write_batch), checkpoint)
+def _run_stream(df: DataFrame, write_batch, base: str, output_mode: str = "update") -> None:
+    """Process what has arrived since the last run with the same ``base`` folder."""
+    streaming.drain(df.writeStream.outputMode(output_mode).foreachBatch(write_batch), f"{base}/_checkpoint")
 
 
 def run_consume_ticks_to_raw(spark: SparkSession, folder: str,
@@ -515,56 +514,58 @@ def run_load_raw_layer(spark: SparkSession, folder: str, table: str | None = Non
         table or fresh_path(spark, "raw-layer"), state_path or fresh_path(spark, "raw-layer-state"))
 
 
-def run_dedup_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each poll of a metal passed on once from the tick stream."""
+def run_dedup_tick_stream(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Each poll of a metal passed on once from the tick stream.
+
+    Like all stream jobs here, it keeps its result and its progress below
+    ``base`` (default: a new folder); called again with the same folder, it
+    goes on with what has arrived since.
+    """
     use_utc(spark)
-    out = fresh_path(spark, "dedup-stream")
+    base = base or fresh_path(spark, "dedup-stream")
     deduped = stream_ingest.dedup_tick_stream(streaming.stream_table(spark, folder, "tick_messages"))
-    streaming.drain(deduped.writeStream.format("parquet").option("path", f"{out}/data")
-                    .outputMode("append"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/data")
+    streaming.drain(deduped.writeStream.format("parquet").option("path", f"{base}/data")
+                    .outputMode("append"), f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/data")
 
 
-def run_stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_latest_prices(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Newest tick of each metal, maintained from a stream of stored ticks."""
-    out = fresh_path(spark, "latest-prices")
-    _run_stream(live.latest_prices(_stream_raw(spark, folder)), live.write_latest_prices(out),
-                "latest-prices", spark)
-    return live.read_latest_prices(spark, out)
+    base = base or fresh_path(spark, "latest-prices")
+    _run_stream(live.latest_prices(_stream_raw(spark, folder)), live.write_latest_prices(f"{base}/view"), base)
+    return live.read_latest_prices(spark, f"{base}/view")
 
 
-def run_stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_window_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Rows per 30-minute window, maintained from a stream of stored ticks."""
-    out = fresh_path(spark, "window-counts")
-    _run_stream(live.window_counts(_stream_raw(spark, folder)), live.write_window_counts(out),
-                "window-counts", spark)
-    return live.read_window_counts(spark, out)
+    base = base or fresh_path(spark, "window-counts")
+    _run_stream(live.window_counts(_stream_raw(spark, folder)), live.write_window_counts(f"{base}/view"), base)
+    return live.read_window_counts(spark, f"{base}/view")
 
 
-def run_stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_session_windows(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """First/last price and change of every six-hour session, from a stream."""
-    out = fresh_path(spark, "session-windows")
-    _run_stream(live.slot_state(_stream_raw(spark, folder)), live.write_session_windows(out),
-                "session-windows", spark)
-    return live.read_session_windows(spark, out)
+    base = base or fresh_path(spark, "session-windows")
+    _run_stream(live.slot_state(_stream_raw(spark, folder)), live.write_session_windows(f"{base}/view"), base)
+    return live.read_session_windows(spark, f"{base}/view")
 
 
-def run_stream_volatility_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_volatility_spikes(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Spikes kept correct while ticks stream in, late ones included."""
-    base = fresh_path(spark, "live-spikes")
+    base = base or fresh_path(spark, "live-spikes")
     writer = live.write_spike_batch(spark, f"{base}/ticks", f"{base}/tails", f"{base}/spikes")
-    _run_stream(_stream_raw(spark, folder), writer, "live-spikes", spark, "append")
+    _run_stream(_stream_raw(spark, folder), writer, base, "append")
     return live.read_spikes(spark, f"{base}/spikes")
 
 
-def run_stream_enrichment(spark: SparkSession, folder: str,
-                          config: enrich.EnrichConfig | None = None) -> DataFrame:
+def run_stream_enrichment(spark: SparkSession, folder: str, config: enrich.EnrichConfig | None = None,
+                          base: str | None = None) -> DataFrame:
     """Analysis rows written as the stream closes each half-hour session."""
-    base = fresh_path(spark, "live-enrichment")
+    base = base or fresh_path(spark, "live-enrichment")
     writer = live.write_enrichment_batch(spark, f"{base}/ticks", read_table(spark, folder, "questions"),
                                          config or enrich.EnrichConfig(), f"{base}/completions",
                                          f"{base}/enriched_analysis")
-    _run_stream(_stream_raw(spark, folder), writer, "live-enrichment", spark, "append")
+    _run_stream(_stream_raw(spark, folder), writer, base, "append")
     return tables.read_analysis_table(spark, f"{base}/enriched_analysis")
 
 

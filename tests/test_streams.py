@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aurum import jobs, streaming
@@ -155,3 +156,21 @@ def test_change_log_reads_the_newest_row_per_key(spark):
     write(first.selectExpr("w", "row_count + 4 AS row_count"), 1)  # a retried batch
     rows = live.read_window_counts(spark, path).collect()
     assert [r.row_count for r in rows] == [5]
+
+
+@pytest.mark.parametrize("name, table", [
+    ("run_dedup_tick_stream", "tick_messages"), ("run_stream_latest_prices", "raw_prices"),
+    ("run_stream_window_counts", "raw_prices"), ("run_stream_session_windows", "raw_prices"),
+    ("run_stream_volatility_spikes", "raw_prices")])
+def test_jobs_go_on_after_a_stop(spark, odd, name, table):
+    """Half of the rows arrive after the first run; a third run finds nothing new."""
+    job, base = getattr(jobs, name), fresh_path(spark, "test-restart")
+    rows = read_table(spark, odd, table)
+    half = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 0  # copies of a row arrive together
+    rows.where(half).write.parquet(f"{base}/in/{table}.parquet")
+    job(spark, f"{base}/in", base=f"{base}/out").count()
+    rows.where(~half).write.mode("append").parquet(f"{base}/in/{table}.parquet")
+    drop = ["partition", "offset", "price_usd"] if table == "tick_messages" else []  # any one of the copies
+    expected = job(spark, odd).drop(*drop).collect()
+    for _ in range(2):
+        assert same_rows(job(spark, f"{base}/in", base=f"{base}/out").drop(*drop).collect(), expected)
