@@ -8,6 +8,8 @@ its vector, are compared exactly.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,9 @@ LIST_SIZE = 256  # vectors that a list should hold
 MOST_LISTS = 1024
 PROBES = 48
 PARTS, CODES = 8, 64
-CHUNK = 512
+CHUNK = 512  # queries compared at once
+MEMBERS = 2048  # vectors in one part of a list
+PAIRS = 1 << 16  # pairs whose cosine is taken at once
 
 
 def _centres(points: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -48,7 +52,7 @@ def _unit(vectors) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def _code(shared):
+def _code(shared, kind: str):
     """Home list, lists to probe and residual codes of each vector."""
     def run(batches):
         lists, books = shared.value
@@ -63,61 +67,104 @@ def _code(shared):
                                      for a, b, book in zip(edges, edges[1:], books)]).astype(np.uint8)
             coded = np.column_stack([book[codes[:, k]] for k, book in enumerate(books)])
             errors = np.linalg.norm(rest - coded, axis=1)
+            raw = np.array(batch.column("embedding").to_pylist(), kind)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec"), batch.column("copies"), pa.array([p.tobytes() for p in points], pa.binary()),
-                 pa.array(list(probes.astype(np.int32)), pa.list_(pa.int32())),
+                [batch.column("vec"), batch.column("copies"), pa.array([p.tobytes() for p in raw], pa.binary()),
+                 pa.array(probes[:, 0].astype(np.int32)), pa.array(list(probes.astype(np.int32)), pa.list_(pa.int32())),
                  pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors)],
-                names=["vec", "copies", "point", "probes", "codes", "error"])
+                names=["vec", "copies", "point", "home", "probes", "codes", "error"])
     return run
 
 
-def _links(shared, cosine: float):
-    """Links between the queries and the members of one part of a list.
-
-    Gives (vec, its smallest linked relative here, number of linked vectors).
+class _Members(NamedTuple):
+    """One part of an inverted list."""
+
+    vecs: np.ndarray
+    copies: np.ndarray
+    points: np.ndarray
+    probes: np.ndarray
+    codes: np.ndarray
+    errors: np.ndarray
+
+
+def _points(column: pa.Array, kind: str) -> np.ndarray:
+    return _unit(np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1))
+
+
+def _members(batches: list[pa.RecordBatch], kind: str) -> _Members:
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+    return _Members(rows["vec"].to_numpy(), rows["copies"].to_numpy(), _points(rows["point"], kind),
+                    np.array(rows["probes"].to_pylist()), codes, rows["error"].to_numpy())
+
+
+def _near(points: np.ndarray, vecs: np.ndarray, homes: np.ndarray, members: _Members, centre: np.ndarray,
+          books: list[np.ndarray], cosine: float) -> np.ndarray:
+    """Which queries are linked with which members, as a matrix; a pair met in both lists counts once."""
+    rest, away = points - centre, np.zeros((len(points), len(members.vecs)))
+    edges = np.linspace(0, points.shape[1], len(books) + 1).astype(int)
+    for k, (a, b, book) in enumerate(zip(edges, edges[1:], books)):
+        away += ((rest[:, None, a:b] - book) ** 2).sum(axis=2)[:, members.codes[:, k]]
+    # A code is off by its error at most, so no near vector is lost here.
+    near = away <= (np.sqrt(max(0.0, 2 - 2 * cosine)) + members.errors + 1e-6) ** 2
+    near &= vecs[:, None] != members.vecs
+    a, b = np.nonzero(near)
+    near[:] = False
+    for at in range(0, len(a), PAIRS):
+        left, right = a[at:at + PAIRS], b[at:at + PAIRS]
+        close = np.einsum("ij,ij->i", points[left], members.points[right]) >= cosine
+        left, right = left[close], right[close]
+        once = (vecs[left] < members.vecs[right]) | ~(members.probes[right] == homes[left][:, None]).any(axis=1)
+        near[left[once], right[once]] = True
+    return near
+
+
+def _roots(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest vector that each row and column reaches through the matrix."""
+    most = np.iinfo(np.int64).max
+    while True:
+        to_left = np.minimum(left, np.where(near, right, most).min(axis=1))
+        to_right = np.minimum(right, np.where(near, to_left[:, None], most).min(axis=0))
+        if (to_left == left).all() and (to_right == right).all():
+            return left, right
+        left, right = to_left, to_right
+
+
+def _links(shared, cosine: float, kind: str):
+    """Links between the queries and the members of each part of a list.
+
+    A part's members come first and are kept; its queries follow in small
+    batches.  Gives (vec, its smallest linked relative here, number of linked vectors).
     """
     def run(batches):
         lists, books = shared.value
-        edges = np.linspace(0, lists.shape[1], len(books) + 1).astype(int)
-        unpack = lambda items: (np.array([x["vec"] for x in items]), np.array([x["copies"] for x in items]),
-                                np.frombuffer(b"".join(x["point"] for x in items)).reshape(len(items), -1),
-                                np.array([x["probes"] for x in items]))
+        key, held, members = None, [], None
         for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                asking, own, points, probes = unpack(row["queries"])
-                members, copies, places, theirs = unpack(row["members"])
-                codes = np.frombuffer(b"".join(x["codes"] for x in row["members"]), np.uint8).reshape(len(members), -1)
-                rest = points - lists[row["list"]]
-                away = np.zeros((len(asking), len(members)))
-                for k, (a, b, book) in enumerate(zip(edges, edges[1:], books)):
-                    table = ((rest[:, None, a:b] - book) ** 2).sum(axis=2)
-                    away += table[:, codes[:, k]]
-                # A code is off by its error at most, so no near vector is lost here.
-                errors = np.array([x["error"] for x in row["members"]])
-                near = np.sqrt(away) <= np.sqrt(max(0.0, 2 - 2 * cosine)) + errors + 1e-6
-                # A pair met in both vectors' lists counts once.
-                met_twice = (theirs[None, :, :] == probes[:, 0][:, None, None]).any(axis=2)
-                near &= (asking[:, None] < members) | ((asking[:, None] > members) & ~met_twice)
-                a, b = np.nonzero(near)
-                close = np.einsum("ij,ij->i", points[a], places[b]) >= cosine
-                near[:] = False
-                near[a[close], b[close]] = True
-                if not near.any():
+            marks = np.column_stack([batch[name].to_numpy(zero_copy_only=False).astype(np.int64) for name in ("list", "part", "asks")])
+            cuts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1).tolist(), len(marks)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                *now, asks = marks[start].tolist()
+                if now != key:
+                    key, held, members = now, [], None
+                if not asks:
+                    held.append(batch.slice(start, end - start))
                     continue
-                most = np.iinfo(np.int64).max
-                left, right = asking.copy(), members.copy()
-                while True:
-                    to_left = np.minimum(left, np.where(near, right, most).min(axis=1))
-                    to_right = np.minimum(right, np.where(near, to_left[:, None], most).min(axis=0))
-                    if (to_left == left).all() and (to_right == right).all():
-                        break
-                    left, right = to_left, to_right
-                for names, roots, counts in ((asking, left, near @ copies), (members, right, own @ near)):
-                    some = counts > 0
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x[some].astype(np.int64)) for x in (names, roots, counts)],
-                        names=["vec", "root", "links"])
+                if not held:
+                    continue
+                members = members or _members(held, kind)
+                for at in range(start, end, CHUNK):
+                    rows = batch.slice(at, min(CHUNK, end - at))
+                    vecs, copies = rows["vec"].to_numpy(), rows["copies"].to_numpy()
+                    near = _near(_points(rows["point"], kind), vecs, rows["home"].to_numpy(), members, lists[key[0]], books, cosine)
+                    asked, met = near.any(axis=1), near.any(axis=0)
+                    if not asked.any():
+                        continue
+                    near = near[asked][:, met]
+                    names = vecs[asked], members.vecs[met]
+                    for found in zip(names, _roots(near, *names), (near @ members.copies[met], copies[asked] @ near)):
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["vec", "root", "links"])
     return run
 
 
@@ -132,18 +179,18 @@ def _linked(vectors: DataFrame, cosine: float) -> DataFrame:
     edges = np.linspace(0, points.shape[1], min(PARTS, points.shape[1]) + 1).astype(int)
     books = [_centres(rest[:, a:b], CODES, 2) for a, b in zip(edges, edges[1:])]
     shared = spark.sparkContext.broadcast((lists, books))
+    kind = "<f4" if "float" in vectors.schema["embedding"].dataType.simpleString() else "<f8"
     coded = stored(vectors.mapInArrow(
-        _code(shared), "vec long, copies long, point binary, probes array<int>, codes binary, error double"), "codes")
-
-    def parts(name: str, lists_of) -> DataFrame:
-        rows = coded.select("*", lists_of.alias("list"))
-        sizes = rows.groupBy("list").count()
-        return (rows.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("vec"), F.ceil(F.col("count") / CHUNK)))
-                .groupBy("list", "part").agg(F.collect_list(
-                    F.struct("vec", "copies", "point", "probes", "codes", "error")).alias(name)).drop("part"))
-
-    return (parts("members", F.get("probes", F.lit(0))).join(parts("queries", F.explode("probes")), "list")
-            .mapInArrow(_links(shared, cosine), "vec long, root long, links long"))
+        _code(shared, kind), "vec long, copies long, point binary, home int, probes array<int>, codes binary, error double"), "codes")
+    # One row per list, so a few thousand at most.
+    parts = F.broadcast(coded.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count("*") / MEMBERS).alias("parts")))
+    members = coded.withColumn("list", F.col("home")).join(parts, "list").withColumn(
+        "part", F.pmod(F.xxhash64("vec"), F.col("parts"))).withColumn("asks", F.lit(False))
+    queries = (coded.select("vec", "copies", "point", "home", F.explode("probes").alias("list")).join(parts, "list")
+               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn("asks", F.lit(True)))
+    order = ["list", "part", "asks"]
+    return (members.unionByName(queries, allowMissingColumns=True).drop("parts").repartition("list", "part")
+            .sortWithinPartitions(*order).mapInArrow(_links(shared, cosine, kind), "vec long, root long, links long"))
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
