@@ -2,7 +2,9 @@
 
 The ratio compares two multinomials over hashed one- and two-word features:
 one from documents that people marked as good, one from the whole corpus.
-Everything runs as DataFrame expressions.
+A second ratio, of words in documents marked as toxic against others, finds
+the few words that give a toxic text away.  Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ FEATURES = 1 << 14
 EXAMPLES = 50_000  # trusted documents used at most
 SMOOTHING = 1000.0
 THRESHOLD = -0.05
+TOXIC_SHARE = 0.02  # part of the toxic examples that a telling word is in, at least
+TOXIC_RATIO = 3.0  # log ratio of its shares in toxic and other examples, at least
+TOXIC_EVIDENCE = 12.0  # that ratio times the toxic examples with the word: rules out chance
+TOXIC_SCORE = 6.0  # summed ratios of different words from which a text is toxic
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "base_failed", "kept", "likelihood_ratio")
 
@@ -101,18 +107,60 @@ def feature_weights(docs: DataFrame, trusted: DataFrame, features: int = FEATURE
     return [math.log((n + SMOOTHING * p) / (total + SMOOTHING) / p) for n, p in zip(aim, prior)]
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def _plain_names(words: str) -> Column:
+    """Hashes of words in lower case, without punctuation after them."""
+    return F.transform(words, lambda word: F.xxhash64(F.lower(F.rtrim(word, F.lit(".,;:!?")))))
+
+
+def toxic_words(docs: DataFrame, marked: DataFrame, examples: int = EXAMPLES) -> dict[int, float]:
+    """Words by hash that tell toxic documents from others, with their log ratios.
+
+    ``marked`` has ``doc_id`` and ``toxic`` (0 or 1); at most ``examples`` of
+    either kind, chosen by hash, are used, which bounds the broadcast.  A word
+    must be in ``TOXIC_SHARE`` of the toxic examples, so few are returned.
+    """
+    marks = marked.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = [marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for kind in (0, 1)]
+    # The null in front counts the examples themselves.
+    names = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(_plain_names("words")))
+    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+              .select("toxic", words_of(F.col("text")).alias("words")).select("toxic", F.explode(names).alias("name"))
+              .groupBy("name").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other")))
+    totals = counts.where("name is null").first()
+    if not totals or not totals["toxic"]:
+        return {}
+    ratio = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1) * (totals["other"] + 1) / (F.col("other") + 0.5))
+    telling = counts.where(F.col("name").isNotNull() & (F.col("toxic") >= TOXIC_SHARE * totals["toxic"])).select(
+        "name", "toxic", ratio.alias("ratio")).where((F.col("ratio") >= TOXIC_RATIO) & (F.col("ratio") * F.col("toxic") >= TOXIC_EVIDENCE))
+    return {row["name"]: row["ratio"] for row in telling.collect()}
+
+
+def _toxicity(words: str, ratios: dict[int, float]) -> Column:
+    """Summed ratios of the different telling words of a text."""
+    if not ratios:
+        return F.lit(0.0)
+    listed = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    names = listed(ratios, "bigint")
+    table = F.map_from_arrays(names, listed(ratios.values(), "double"))
+    return F.aggregate(F.array_intersect(_plain_names(words), names), F.lit(0.0),
+                       lambda total, name: total + F.element_at(table, name))
+
+
+def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
+                  marked: DataFrame | None = None) -> DataFrame:
     """``docs`` with the rule counts, the mean log-likelihood ratio and the verdict.
 
     Needs ``doc_id`` and ``text``; every other column stays.  Adds ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (under 50 words, or over half of them in repeated
     windows), ``likelihood_ratio`` (0 without words) and ``kept``: not
-    ``base_failed`` and a ratio of at least ``threshold``.  Null and empty
-    texts fail.  Without trusted documents every ratio is 0.  Equal texts
-    get equal verdicts, and rows are judged each on its own.
+    ``base_failed``, a ratio of at least ``threshold`` and not toxic.  Null and
+    empty texts fail.  Without trusted documents every ratio is 0; without
+    ``marked`` (see ``toxic_words``) no text counts as toxic.  Equal texts get
+    equal verdicts, and rows are judged each on its own.
     """
     weights = feature_weights(docs, trusted)
+    telling = toxic_words(docs, marked) if marked is not None else {}
     # One constant: thousands of separate literals would slow down the planning.
     table = F.split(F.lit(",".join(f"{w:.6f}" for w in weights)), ",").cast("array<double>")
     weight = lambda name: F.get(table, _bucket(name, len(weights)))
@@ -124,7 +172,8 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     return (counted.withColumn("likelihood_ratio", total / n_features)
             .withColumn("base_failed", (F.col("n_words") < 50)
                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold)
+                        & (_toxicity("words", telling) < TOXIC_SCORE))
             .select("_row.*", *COUNTS))
 
 
@@ -137,4 +186,4 @@ def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and quality verdict for every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return quality_rules(docs.select("doc_id", "text"), good_documents(labels)).drop("text")
+    return quality_rules(docs.select("doc_id", "text"), good_documents(labels), marked=labels).drop("text")

@@ -15,7 +15,7 @@ from aurum.llm.language_model import score_texts
 from aurum.llm.languages import page_languages
 from aurum.llm.licences import aligned, licence_notices
 from aurum.llm.packing import pack_documents
-from aurum.llm.quality import quality_rules
+from aurum.llm.quality import good_documents, quality_rules
 from aurum.llm.tokens import tokenizer_path
 
 ODD = [None, "", "  \n", "a b c a b c", "x\nx\n\nx y", "$5 <b>|</b>\x0bé ß", "same " * 90]
@@ -128,3 +128,30 @@ def test_notices_are_found_in_long_texts(spark):
 @pytest.mark.parametrize("job", [curriculum, pack_documents, score_texts, licence_notices, training_order])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_toxic_texts_go_and_clean_ones_stay(spark):
+    """Insults and texts are made up; half of the documents are labelled."""
+    random.seed(12)
+    word = lambda: "w%d" % min(int(random.expovariate(0.01)), 5000)
+    docs, labels = [], []
+    for i in range(600):
+        text = [word() for _ in range(120)]
+        toxic = i % 5 == 0
+        if toxic:
+            for insult in random.sample(["Blockhead.", "nitwit", "DOLT", "oaf,"], 3):
+                text[random.randrange(120)] = insult
+        docs.append((i, " ".join(dict.fromkeys(text)), toxic))
+        if i % 2:
+            labels.append((i, 1, int(toxic)))
+    docs.append((None, "nitwit " * 3, None))
+    marked = spark.createDataFrame(labels + [(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")
+    frame = spark.createDataFrame(docs, "doc_id long, text string, expected boolean")
+    found = quality_rules(frame, good_documents(marked), threshold=-9.0, marked=marked).collect()
+    assert len(found) == len(docs)
+    held_out = [r for r in found if r["doc_id"] is not None and r["doc_id"] % 2 == 0 and not r["base_failed"]]
+    toxic = [r for r in held_out if r["expected"]]
+    assert len(toxic) > 40 and sum(not r["kept"] for r in toxic) >= 0.95 * len(toxic)
+    clean = [r for r in held_out if not r["expected"]]
+    assert sum(r["kept"] for r in clean) >= 0.99 * len(clean)
+    assert quality_rules(frame.limit(0), good_documents(marked), marked=marked).count() == 0
