@@ -20,6 +20,7 @@ from aurum import streaming
 from aurum.functions.time import FRESHNESS_US, SESSION_US, latest_close, to_micros
 from aurum.operators import (
     answers, checks, dedup, history, models, prices, prompts, quoted_prices, reports, retrieval, signals,
+    tracing,
 )
 from aurum.plans import enrich, ingest
 from aurum.session import fresh_path, use_utc, work_dir
@@ -589,3 +590,13 @@ def run_trend_answer_check(spark: SparkSession, folder: str) -> DataFrame:
 def run_quoted_price_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every dollar price quoted in a stored answer against the prices of its session."""
     return quoted_prices.quoted_price_check(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_sentiment_answer_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored answers on decoupling against the computed mood and decoupled metals."""
+    return checks.sentiment_answer_check(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_trace_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks per polling run and metal in the responses, on the topic and in the raw table."""
+    return tracing.trace_polls(_responses(spark, folder), _messages(spark, folder), _raw(spark, folder))

@@ -17,12 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aurum.functions.text import strip
 from aurum.functions.time import SCHEDULE_US, floor_to
 from aurum.operators.reports import MOMENTUM_MARKER, RATIO_PATTERN
 from aurum.operators.signals import (
     DEFAULT_METALS, MOMENTUM_LABEL_HISTORY_SQL, RATIO_TRAJECTORY_HISTORY_SQL,
     TREND_SUMMARY_HISTORY_SQL, momentum_label_history, ratio_trajectory_history,
-    trend_summary_history,
+    sentiment_history, trend_summary_history,
 )
 
 # Answer words that name each momentum label, and each silver-strength label.
@@ -107,6 +108,39 @@ def trend_answer_check(analysis: DataFrame, raw: DataFrame,
                          verdict(F.col("computed"), F.col("named")).alias("verdict"))
 
 
+# Whole words that name a mood, and each metal.
+MOODS = (("RISK_ON", "risk[- ]on"), ("RISK_OFF", "risk[- ]off"), ("NEUTRAL", "neutral"))
+METAL_WORDS = (("XAG", "xag|silver"), ("XAU", "xau|gold"), ("XPD", "xpd|palladium"), ("XPT", "xpt|platinum"))
+# A sentence ends at a line end, or after . ! ? before white space.
+SENTENCE_END = r"\n|(?<=[.!?])(?=\s)"
+
+
+def sentiment_answer_check(analysis: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each stored answer to the decoupling question against the computed mood and decoupled metals.
+
+    An answer calls a metal decoupled if its symbol or name stands before
+    "decoupled" or "moved against" in one sentence.  ``metals_match`` is null
+    for unanswered questions and sessions without computed metals.
+    """
+    answers = analysis.distinct().where(F.lower("question").contains("risk-on")).select(
+        "run_id", "question", "answer", F.timestamp_micros(floor_to(F.col("run_at"), SCHEDULE_US)).alias("as_of"))
+    moods = F.array_compact(F.array(*[F.when(F.col("answer").rlike(rf"(?i)\b(?:{words})\b"), F.lit(label))
+                                      for label, words in MOODS]))
+    sentences = F.split("answer", SENTENCE_END)
+    metals = F.array_compact(F.array(*[
+        F.when(F.exists(sentences, _says_decoupled(words)), F.lit(metal)) for metal, words in METAL_WORDS]))
+    joined = answers.join(sentiment_history(raw).select("as_of", "sentiment", "decoupled_metals"), "as_of", "left")
+    return joined.select(
+        "run_id", "question", "as_of", "sentiment", verdict(F.col("sentiment"), moods).alias("sentiment_verdict"),
+        "decoupled_metals", metals.alias("answer_metals"),
+        F.when(strip(F.col("answer")) != "N/A", metals == F.col("decoupled_metals")).alias("metals_match"))
+
+
+def _says_decoupled(words: str):
+    pattern = rf"(?is)\b(?:{words})\b.*\b(?:decoupled|moved against)\b"
+    return lambda sentence: sentence.rlike(pattern)
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), used by the tests, built on the history queries' SQL.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from aurum.operators import checks
+from aurum.operators import checks, tracing
+from aurum.schemas import ENRICHED_ANALYSIS, QUOTE_RESPONSES, RAW_PRICES, TICK_MESSAGES
 from tests.conftest import raw_frame, ts
 
 TICKS = [
@@ -50,3 +51,31 @@ def test_trend_verdicts_per_metal(spark):
     assert got["XAU"] == ("UP", ["UP"], "agrees")
     assert got["XAG"] == ("SIDEWAYS", ["DOWN"], "contradicts")
     assert got["XPT"][2] == "not_computed" and got["XPD"][2] == "not_computed"
+
+
+def test_mood_and_decoupled_metals(spark):
+    """Gold rises against three falling metals; the answers are made up."""
+    ticks = [(f"{metal}{n}", metal, price, f"2026-01-05 {6 + 5 * n:02d}:00") for metal, last in
+             (("XAU", 101.0), ("XAG", 98.0), ("XPT", 98.0), ("XPD", 98.0)) for n, price in enumerate((100.0, last))]
+    said = {"Gold decoupled from the rest: risk-off.": ("agrees", ["XAU"], True),
+            "Golden days. Silver held 1.5 and moved against gold!\nRisk on": ("contradicts", ["XAG"], False),
+            "Gold rose. The rest decoupled. RISK-OFF or neutral?": ("ambiguous", [], False), " N/A ": ("no_label", [], None)}
+    rows = [(str(n), ts("2026-01-05 12:01"), "Any metals decoupled, is the mood Risk-on?", answer, None, None) for n, answer in enumerate(said)]
+    rows += [rows[0], ("late", ts("2026-03-05 12:01"), "risk-on?", "neutral", None, None), ("other", ts("2026-01-05 12:01"), "trend?", "UP", None, None)]
+    found = checks.sentiment_answer_check(spark.createDataFrame(rows, ENRICHED_ANALYSIS), raw_frame(spark, ticks)).collect()
+    assert {r.run_id: (r.sentiment_verdict, r.answer_metals, r.metals_match) for r in found} == {
+        **{str(n): value for n, value in enumerate(said.values())}, "late": ("not_computed", [], None)}
+    assert len(found) == 5 and {r.sentiment for r in found} == {"RISK_OFF", None}
+
+
+def test_lost_polls_name_the_step_they_did_not_reach(spark):
+    at = ts("2026-01-05 12:00")
+    body = '{"success": true, "rates": {"USDXAU": 5, "USDXAG": 6, "USDXPT": 7, "USDXPD": null}}'
+    responses = spark.createDataFrame([(body, at, "run")], QUOTE_RESPONSES)
+    message = lambda offset, metal: ("t", 0, offset, at, None, '{"metal": %s, "price_usd": 5, "airflow_run_id": "run"}' % metal)
+    topic = spark.createDataFrame([message(0, '"XAU"'), message(1, '"XAU"'), message(2, '"XAG"'), message(3, "null")], TICK_MESSAGES)
+    stored = [("e", "XAU", 5.0, None, at, at, "run"), ("e", "XAU", 5.0, None, at, at, "run"), ("f", None, 5.0, None, at, at, None)]
+    found = tracing.trace_polls(responses, topic, spark.createDataFrame(stored, RAW_PRICES)).collect()
+    assert {(r.airflow_run_id, r.metal): (r.quoted, r.sent, r.stored, r.first_stored_at is None, r.lost_at) for r in found} == {
+        ("run", "XAU"): (1, 2, 1, False, None), ("run", "XAG"): (1, 1, 0, True, "STORE"), ("run", "XPT"): (1, 0, 0, True, "TOPIC"),
+        ("run", None): (0, 1, 0, True, "STORE"), (None, None): (0, 0, 1, False, None)}

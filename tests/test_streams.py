@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from aurum import jobs, streaming
 from aurum.operators import prices
-from aurum.session import fresh_path
+from aurum.session import fresh_path, list_paths
 from aurum.sources import messages, read_table
 from aurum.streaming import ingest as stream_ingest
 from aurum.sources.tables import read_raw_table, write_raw_prices
 from aurum.streaming import live
-from tests.conftest import same_rows
+from tests.conftest import raw_frame, same_rows
 
 
 def test_consumer_restart_neither_skips_nor_repeats(spark, odd):
@@ -88,6 +88,20 @@ def test_spikes_stay_correct_when_a_late_batch_arrives(spark, sf001):
     assert same_rows(got.collect(), prices.volatility_spikes(raw).collect())
 
 
+def test_a_very_late_tick_recomputes_two_days(spark):
+    base = fresh_path(spark, "test-very-late")
+    write = live.write_spike_batch(spark, f"{base}/ticks", f"{base}/tails", f"{base}/spikes")
+    rows = [(f"d{day:02d}", "XAU", 100.0 + day, f"2026-04-{day:02d} 10:00") for day in range(1, 29) if day != 6]
+    write(raw_frame(spark, rows), 0)
+    before = set(list_paths(spark, f"{base}/spikes/*/*.parquet"))
+    late = ("late", "XAU", 150.0, "2026-04-05 12:00")
+    write(raw_frame(spark, [late]), 1)
+    replaced = {path.split("ingestion_date=")[1][:10] for path in before - set(list_paths(spark, f"{base}/spikes/*/*.parquet"))}
+    assert replaced == {"2026-04-05", "2026-04-07"}
+    assert same_rows(live.read_spikes(spark, f"{base}/spikes").collect(),
+                     prices.volatility_spikes(raw_frame(spark, rows + [late])).collect())
+
+
 def test_dedup_stream_with_a_watermark_bounds_state(spark, sf001):
     out = fresh_path(spark, "test-dedup-watermark")
     source = streaming.stream_table(spark, sf001, "tick_messages")
