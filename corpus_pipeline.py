@@ -20,8 +20,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    trusted = good_documents(spark.read.parquet(f"{folder}/labels.parquet"))
-    judged = quality_rules(docs, trusted).withColumn("_row_number", F.monotonically_increasing_id())
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = quality_rules(docs, good_documents(labels), marked=labels).withColumn("_row_number", F.monotonically_increasing_id())
     # The row number keeps the filter above the rules; pushed below, it would
     # compute the counts anew for each of their uses.
     return judged.where("kept and _row_number >= 0").select(*docs.columns)
