@@ -22,7 +22,7 @@ from aurum.operators import (
     answers, checks, dedup, history, models, prices, prompts, quoted_prices, reports, retrieval, signals,
     tracing,
 )
-from aurum.plans import enrich, ingest
+from aurum.plans import consolidate, enrich, ingest
 from aurum.session import fresh_path, use_utc, work_dir
 from aurum.sources import exports, messages, quotes, read_table, tables
 from aurum.streaming import ingest as stream_ingest
@@ -600,3 +600,20 @@ def run_sentiment_answer_check(spark: SparkSession, folder: str) -> DataFrame:
 def run_trace_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks per polling run and metal in the responses, on the topic and in the raw table."""
     return tracing.trace_polls(_responses(spark, folder), _messages(spark, folder), _raw(spark, folder))
+
+
+def run_spike_answer_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored answers on volatility against the spikes of their sessions."""
+    return checks.spike_answer_check(_analysis(spark, folder), _raw(spark, folder))
+
+
+def run_context_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each metal the retrieved chunks of a session show the model."""
+    return retrieval.context_coverage(*_vectors(spark, folder))
+
+
+def run_consolidate_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean five-minute prices per metal, written by date and read back."""
+    base = fresh_path(spark, "consolidated")
+    consolidate.consolidate_prices(_raw(spark, folder), f"{base}/prices", f"{base}/rejects")
+    return spark.read.parquet(f"{base}/prices").select("metal", "slot_start", "price_usd", "polls")

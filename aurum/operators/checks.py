@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from aurum.functions.text import strip
 from aurum.functions.time import SCHEDULE_US, floor_to
+from aurum.operators.prices import VOLATILITY_SPIKES_SQL
 from aurum.operators.reports import MOMENTUM_MARKER, RATIO_PATTERN
 from aurum.operators.signals import (
     DEFAULT_METALS, MOMENTUM_LABEL_HISTORY_SQL, RATIO_TRAJECTORY_HISTORY_SQL,
     TREND_SUMMARY_HISTORY_SQL, momentum_label_history, ratio_trajectory_history,
-    sentiment_history, trend_summary_history,
+    sentiment_history, session_spikes, trend_summary_history,
 )
 
 # Answer words that name each momentum label, and each silver-strength label.
@@ -141,6 +142,31 @@ def _says_decoupled(words: str):
     return lambda sentence: sentence.rlike(pattern)
 
 
+SCOPES = (("ISOLATED", "isolated"), ("COORDINATED", "coordinated"))
+
+
+def spike_answer_check(analysis: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each stored answer to the volatility question against the spikes of its session.
+
+    ``missed_metals`` spiked but stand in the answer neither by symbol nor by
+    name.  A scope that follows "not" in its sentence isn't taken as claimed.
+    """
+    answers = analysis.distinct().where(F.col("question").contains("0.3%")).select(
+        "run_id", "question", "answer", F.timestamp_micros(floor_to(F.col("run_at"), SCHEDULE_US)).alias("as_of"))
+    claims = F.transform(F.split("answer", SENTENCE_END), lambda x: F.split(x, r"(?i)\bnot\b", 2)[0])
+    scopes = F.array_compact(F.array(*[F.when(F.exists(claims, _names(word)), F.lit(label)) for label, word in SCOPES]))
+    named = F.array_compact(F.array(*[F.when(_names(words)(F.col("answer")), F.lit(metal)) for metal, words in METAL_WORDS]))
+    joined = answers.join(session_spikes(raw), "as_of", "left").withColumn(
+        "spiking_metals", F.coalesce("spiking_metals", F.array().cast("array<string>")))
+    return joined.select("run_id", "question", "as_of", "spiking_metals",
+                         F.array_except("spiking_metals", F.coalesce(named, F.array())).alias("missed_metals"),
+                         "scope", verdict(F.col("scope"), scopes).alias("scope_verdict"))
+
+
+def _names(words: str):
+    return lambda text: text.rlike(rf"(?i)\b(?:{words})\b")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), used by the tests, built on the history queries' SQL.
 
@@ -214,3 +240,37 @@ FROM v
 MOMENTUM_ANSWER_CHECK_SQL = _momentum_sql()
 RATIO_ANSWER_CHECK_SQL = _ratio_sql()
 TREND_ANSWER_CHECK_SQL = _trend_sql()
+
+SPIKE_ANSWER_CHECK_SQL = rf"""
+WITH v AS ({VOLATILITY_SPIKES_SQL}),
+a AS (
+  SELECT DISTINCT *, to_timestamp(floor(epoch(run_at) / 1800) * 1800) AS as_of,
+         list_transform(regexp_split_to_array(regexp_replace(answer, '([.!?])\s', '\1' || chr(10), 'g'), '\n'),
+                        lambda x: regexp_split_to_array(x, '(?i)\bnot\b')[1]) AS claims
+  FROM enriched_analysis WHERE contains(question, '0.3%')),
+m(metal, words) AS (VALUES ('XAG', 'xag|silver'), ('XAU', 'xau|gold'), ('XPD', 'xpd|palladium'), ('XPT', 'xpt|platinum')),
+e AS (SELECT DISTINCT as_of FROM a),
+t AS (
+  SELECT DISTINCT as_of FROM e JOIN raw_prices r
+  ON r.ingestion_timestamp >= as_of - INTERVAL 6 HOUR AND r.ingestion_timestamp < as_of JOIN m USING (metal)),
+b AS (
+  SELECT as_of, floor(epoch(v.ingestion_timestamp) / 300) AS bucket, list(DISTINCT metal) AS metals
+  FROM e JOIN v ON v.ingestion_timestamp >= as_of - INTERVAL 6 HOUR AND v.ingestion_timestamp < as_of JOIN m USING (metal)
+  GROUP BY ALL),
+s AS (SELECT as_of, list_sort(list_distinct(flatten(list(metals)))) AS metals, max(len(metals)) AS n FROM b GROUP BY ALL),
+c AS (
+  SELECT a.*, coalesce(s.metals, []) AS spiking,
+         CASE WHEN t.as_of IS NULL THEN NULL WHEN n IS NULL THEN 'NONE' WHEN n = 1 THEN 'ISOLATED'
+              WHEN n = 4 THEN 'COORDINATED' ELSE 'PARTIAL' END AS scope,
+         len(list_filter(claims, lambda x: regexp_matches(x, '(?i)\bisolated\b'))) > 0 AS isolated,
+         len(list_filter(claims, lambda x: regexp_matches(x, '(?i)\bcoordinated\b'))) > 0 AS coordinated
+  FROM a LEFT JOIN t USING (as_of) LEFT JOIN s USING (as_of))
+SELECT run_id, question, as_of, spiking AS spiking_metals,
+       list_filter(spiking, lambda x: NOT regexp_matches(answer, '(?i)\b(' || CASE x WHEN 'XAG' THEN 'xag|silver'
+         WHEN 'XAU' THEN 'xau|gold' WHEN 'XPD' THEN 'xpd|palladium' ELSE 'xpt|platinum' END || ')\b')) AS missed_metals,
+       scope, CASE WHEN scope IS NULL THEN 'not_computed' WHEN isolated AND coordinated THEN 'ambiguous'
+                   WHEN NOT isolated AND NOT coordinated THEN 'no_label'
+                   WHEN scope = CASE WHEN isolated THEN 'ISOLATED' ELSE 'COORDINATED' END THEN 'agrees'
+                   ELSE 'contradicts' END AS scope_verdict
+FROM c
+"""

@@ -253,6 +253,30 @@ def ratio_trajectory_history(raw: DataFrame, a: str = "XAU", b: str = "XAG") ->
 
 # -- spikes across metals ----------------------------------------------------
 
+def spike_scope(n_spiking: Column, n_metals: int) -> Column:
+    """How widely a move was shared, from the number of metals that spiked together."""
+    return (F.when(n_spiking == 0, F.lit("NONE"))
+            .when(n_spiking == 1, F.lit("ISOLATED"))
+            .when(n_spiking == n_metals, F.lit("COORDINATED"))
+            .otherwise(F.lit("PARTIAL")))
+
+
+def session_spikes(raw: DataFrame, metals: tuple[str, ...] = DEFAULT_METALS, threshold: float = 0.3) -> DataFrame:
+    """Per half-hourly session with ticks of the metals: which of them spiked, and the widest scope.
+
+    Ticks shrink to one row per half-hour and per five minutes with spikes
+    before they are spread over the twelve sessions that cover them.
+    """
+    ticks = raw.where(F.col("metal").isin(list(metals)) & F.col(TS).isNotNull())
+    quiet = (ticks.select(bucket_start(F.col(TS), SCHEDULE_US).alias("at")).distinct()
+             .withColumn("spiking", F.array().cast("array<string>")))
+    moved = (volatility_spikes(ticks, threshold).groupBy(bucket_start(F.col(TS), BUCKET_US).alias("at"))
+             .agg(F.collect_set("metal").alias("spiking")))
+    return (quiet.unionByName(moved).select("spiking", F.explode(session_ends(F.col("at"))).alias("as_of")).groupBy("as_of")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spiking")))).alias("spiking_metals"),
+                 spike_scope(F.max(F.size("spiking")), len(metals)).alias("scope")))
+
+
 def spike_coordination(raw: DataFrame, metals: tuple[str, ...] = DEFAULT_METALS,
                        threshold: float = 0.3,
                        segment_us: int = DEFAULT_SEGMENT_US) -> DataFrame:
@@ -263,10 +287,7 @@ def spike_coordination(raw: DataFrame, metals: tuple[str, ...] = DEFAULT_METALS,
                   .agg(F.count_distinct("metal").alias("n_spiking"),
                        F.min(F.signum("pct_change")).alias("lo"),
                        F.max(F.signum("pct_change")).alias("hi")))
-    scope = (F.when(F.col("n_spiking") == 1, F.lit("ISOLATED"))
-             .when(F.col("n_spiking") == len(metals), F.lit("COORDINATED"))
-             .otherwise(F.lit("PARTIAL")))
-    return per_bucket.select("bucket_start", "n_spiking", scope.alias("scope"),
+    return per_bucket.select("bucket_start", "n_spiking", spike_scope(F.col("n_spiking"), len(metals)).alias("scope"),
                              (F.col("lo") == F.col("hi")).alias("same_direction"))
 
 

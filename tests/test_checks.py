@@ -68,6 +68,19 @@ def test_mood_and_decoupled_metals(spark):
     assert len(found) == 5 and {r.sentiment for r in found} == {"RISK_OFF", None}
 
 
+def test_spikes_that_answers_miss_or_misjudge(spark):
+    """Gold and silver spike in the same five minutes; the answers are made up."""
+    ticks = [(f"{metal}{n}", metal, price, f"2026-01-05 08:0{n}") for metal in ("XAU", "XAG") for n, price in enumerate((100.0, 101.0))]
+    said = {"Isolated: gold moved 0.4%.": (["XAG"], "contradicts"), "Not coordinated. XAU, silver": ([], "no_label"),
+            "Isolated, not coordinated\nSilvery": (["XAG", "XAU"], "contradicts"), "isolated or Coordinated?": (["XAG", "XAU"], "ambiguous")}
+    rows = [(str(n), ts("2026-01-05 12:01"), "Any move above 0.3%?", answer, None, None) for n, answer in enumerate(said)]
+    rows += [rows[0], ("late", ts("2026-03-05 12:01"), "0.3%?", "isolated", None, None), ("other", ts("2026-01-05 12:01"), "3%?", "", None, None)]
+    found = checks.spike_answer_check(spark.createDataFrame(rows, ENRICHED_ANALYSIS), raw_frame(spark, ticks)).collect()
+    assert {r.run_id: (r.missed_metals, r.scope_verdict) for r in found} == {
+        **{str(n): value for n, value in enumerate(said.values())}, "late": ([], "not_computed")}
+    assert len(found) == 5 and {r.scope for r in found} == {"PARTIAL", None}
+
+
 def test_lost_polls_name_the_step_they_did_not_reach(spark):
     at = ts("2026-01-05 12:00")
     body = '{"success": true, "rates": {"USDXAU": 5, "USDXAG": 6, "USDXPT": 7, "USDXPD": null}}'
