@@ -96,11 +96,14 @@ def training_order(docs: DataFrame) -> DataFrame:
 
     A copy taken in part keeps its first words, joined by single spaces.
     """
-    copies = curriculum(docs).select("*", F.explode("copies").alias("_copy"))
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc")  # its names can't clash with the counts
+    copies = curriculum(docs.select("doc_id", "text", "source", rest), columns=["doc_id", "text", "_doc"]).select(
+        "*", F.explode("copies").alias("_copy"))
     start = F.array_join(F.slice(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""),
                                  F.lit(1), F.col("_copy.words").cast("int")), " ")
     text = F.when(F.col("_copy.words") < F.col("size"), start).otherwise(F.col("text"))
-    return (copies.withColumn("text", text).orderBy("_copy.position", "doc_id").select(*docs.columns))
+    return (copies.withColumn("text", text).orderBy("_copy.position", "doc_id")
+            .select(*[F.col(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns]))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,10 +23,33 @@ FEATURES = 1 << 14
 WEIGHT = 40.0  # letter triples that a text counts for at most: they depend on each other
 STRENGTH = 5.0  # pages that a parent's mix counts for in its children's
 
-_HIDDEN = re.compile(r"<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+_OPENING = re.compile(r"<(?:(script|style|nav|footer)\b|!--)", re.I)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav", "footer")} | {"comment": re.compile("-->")}
 _DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
 
 
+def page_text(html: str) -> str:
+    """The text of a page without tags, comments, scripts, styles, menus and footers.
+
+    What is opened but never closed counts as a plain tag.  Every closing tag
+    that is missing is looked for only once, so broken pages take no longer.
+    """
+    parts, at, missing = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        opening, end = _OPENING.match(html, start), None
+        if opening:
+            kind = (opening[1] or "comment").lower()
+            end = kind not in missing and _CLOSING[kind].search(html, opening.end())
+            if not end:
+                missing.add(kind)
+        stop = end.end() if end else html.find(">", start) + 1
+        if not stop:
+            break
+        parts.append(html[at:start])
+        at = stop
+    return " ".join([*parts, html[at:]])
+
+
 def _triples(text: str | None) -> np.ndarray:
     """Hash buckets of all letter triples (as bytes)."""
     raw = np.frombuffer((text or "").lower().encode(), np.uint8).astype(np.uint64)
@@ -65,7 +88,7 @@ def _likelihoods(shared):
         for batch in batches:
             out = []
             for html in batch.column("html").to_pylist():
-                found = _triples(_HIDDEN.sub(" ", html or ""))
+                found = _triples(page_text(html or ""))
                 scores = table[:, found].mean(axis=1) * min(len(found), WEIGHT) if len(found) else np.zeros(len(table))
                 out.append((scores - scores.max()).tolist())
             yield batch.drop_columns(["html"]).append_column("text_evidence", pa.array(out, pa.list_(pa.float64())))

@@ -12,14 +12,43 @@ from pyspark.sql import functions as F
 
 from aurum.session import ship_package
 
-# Usual notices, by SPDX-like name.
+# Usual notices, file headers and conditions, by SPDX-like name.
 TEMPLATES = {
+    "AGPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                         "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                         "License, or (at your option) any later version.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                    "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+                    "notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+                    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                    "documentation and/or other materials provided with the distribution.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
+    "BSD-3-Clause-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                         "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+                         "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+                         "binary form must reproduce the above copyright notice, this list of conditions and the following "
+                         "disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither "
+                         "the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                         "products derived from this software without specific prior written permission.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-4.0-text": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-4.0-text": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA-4.0-text": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                        "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                        "or (at your option) any later version.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+                        "or (at your option) any later version.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                         "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                         "the License, or (at your option) any later version.",
     "MIT": "Released under the MIT License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                 "and associated documentation files, to deal in the Software without restriction.",
@@ -107,8 +136,8 @@ def find_notices(text: str, templates: dict[str, list[str]], telling: dict[str,
                 found.append((share, len(pairs), name, first, last))
                 done = last + 1
     out, taken = [], set()
-    for share, _, name, first, last in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
-        if taken.isdisjoint(range(first, last + 1)):  # the best of overlapping notices
+    for share, _, name, first, last in sorted(found, key=lambda x: (-x[1], -x[0], x[2])):
+        if taken.isdisjoint(range(first, last + 1)):  # the fullest of overlapping notices
             taken.update(range(first, last + 1))
             out.append((name, share, bounds[first][0], bounds[last][1]))
     return sorted(out, key=lambda x: x[2])
@@ -135,7 +164,7 @@ def licence_notices(docs: DataFrame, templates: dict[str, str] | None = None,
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns a row
     per notice: ``doc_id``, ``licence`` (template name), ``coverage`` (share of the
     template's words found in order), ``start_char`` and ``end_char``.  Of
-    overlapping notices the best covered, then the one with most words, stands.  Null and
+    overlapping notices the one with most words found, then the best covered, stands.  Null and
     empty texts have none; repeated rows give repeated results.
     """
     ship_package(docs.sparkSession)

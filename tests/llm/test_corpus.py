@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -12,8 +13,8 @@ from tokenizers import Tokenizer
 
 from aurum.llm.curriculum import curriculum, training_order
 from aurum.llm.language_model import score_texts
-from aurum.llm.languages import page_languages
-from aurum.llm.licences import aligned, licence_notices
+from aurum.llm.languages import page_languages, page_text
+from aurum.llm.licences import TEMPLATES, aligned, licence_notices
 from aurum.llm.packing import pack_documents
 from aurum.llm.quality import good_documents, quality_rules
 from aurum.llm.tokens import tokenizer_path
@@ -125,6 +126,34 @@ def test_notices_are_found_in_long_texts(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(1, "Apache-2.0"), (5, "CC-BY-NC-4.0")]
 
 
+def test_each_usual_notice_is_told_from_its_relatives(spark):
+    """Comment marks, line breaks and a name stand between the words, as in source files."""
+    rows = [(name, "# Copyright 2020 A. Writer\n# " + re.sub(r"((?:\S+ ){7}\S+) ", r"\1\n# ", text) + "\nimport os")
+            for name, text in sorted(TEMPLATES.items())]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["licence"]) for r in licence_notices(frame).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
+def test_page_text_of_whole_and_broken_pages():
+    hidden = re.compile(r"<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+    random.seed(9)
+    pieces = ["<nav>", "</NAV >", "<!--", "-->", "<p a='1'>", "</p>", "<", ">", "word", " ", "<script>", "</script>", "<navy>", "</nav"]
+    for _ in range(3000):
+        html = "".join(random.choices(pieces, k=random.randrange(12)))
+        assert page_text(html) == hidden.sub(" ", html), html
+    start = time.process_time()
+    assert page_text("<nav>" * 400_000 + "<!--" * 400_000).split() == ["<!--" * 400_000]
+    assert time.process_time() - start < 20
+
+
+def test_order_keeps_columns_named_like_its_counts(spark):
+    names = ["size", "source_size", "target", "taken", "copies", "position"]
+    frame = spark.createDataFrame([(1, "a b c", "s", *names)], "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    found = training_order(frame).collect()
+    assert found and all(list(row)[2:] == ["s", *names] for row in found)
+
+
 @pytest.mark.parametrize("job", [curriculum, pack_documents, score_texts, licence_notices, training_order])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).isEmpty()
