@@ -21,10 +21,12 @@ def _measured(docs: DataFrame) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    judged = quality_rules(docs, good_documents(labels), marked=labels).withColumn("_row_number", F.monotonically_increasing_id())
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc")  # its names can't clash with the verdict's
+    judged = quality_rules(docs.select("doc_id", "text", rest), good_documents(labels), marked=labels).withColumn("_row_number", F.monotonically_increasing_id())
     # The row number keeps the filter above the rules; pushed below, it would
     # compute the counts anew for each of their uses.
-    return judged.where("kept and _row_number >= 0").select(*docs.columns)
+    return judged.where("kept and _row_number >= 0").select(
+        *[F.col(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
