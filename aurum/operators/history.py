@@ -7,8 +7,8 @@ shuffle, per-session results that decompose by time (first and last tick,
 counts) are first aggregated per (metal, 30-minute slot), which Spark
 combines map-side, and only those small slot summaries are fanned out to the
 twelve sessions that contain each slot.  Where a result needs every tick of
-every session (session changes, chunk text), ticks are fanned out with a
-narrow ``explode`` and joined to small per-session tables.
+every session (session changes, chunk text), each tick is joined once to what
+its half-hour needs of the twelve sessions, and fanned out after that.
 """
 
 from __future__ import annotations
@@ -72,16 +72,30 @@ def sessions_from_slots(slots: DataFrame) -> DataFrame:
         F.sum("tick_count").alias("tick_count"))
 
 
+def ticks_with_sessions(raw: DataFrame) -> DataFrame:
+    """Every tick once, with ``sessions``: its twelve session ends and the metal's first price in each.
+
+    Ticks are joined to their own half-hour, so they move at most once and
+    are copied only afterwards, where they are.
+    """
+    ticks = history_ticks(raw).select("event_id", "metal", "price_usd", TS, floor_to(F.col(TS), SCHEDULE_US).alias("slot"))
+    firsts = session_summary(ticks).select(
+        "metal", F.struct("as_of", F.col("first.price_usd").alias("first_price")).alias("session"),
+        F.explode(F.transform(F.sequence(F.lit(1), F.lit(SLOTS_PER_SESSION)),
+                              lambda j: F.unix_micros("as_of") - j.cast("long") * F.lit(SCHEDULE_US))).alias("slot"))
+    slots = firsts.groupBy("metal", "slot").agg(F.collect_list("session").alias("sessions"))  # at most twelve
+    return ticks.join(slots, ["metal", "slot"]).drop("slot")
+
+
+def session_pct_change() -> Column:
+    """Change of a tick from its metal's first price in the session, in percent."""
+    return round_half_away(pct_change(F.col("price_usd"), F.col("first_price")), 3)
+
+
 def session_change_history(raw: DataFrame) -> DataFrame:
     """Every tick of every session with its change from the metal's first session price."""
-    ticks = history_ticks(raw).select("event_id", "metal", "price_usd", TS)
-    firsts = (session_summary(ticks)
-              .select("as_of", "metal", F.col("first.price_usd").alias("first_price")))
-    fanned = ticks.withColumn("as_of", F.explode(session_ends(F.col(TS))))
-    return (fanned.join(firsts, ["as_of", "metal"])
-            .select("as_of", "event_id", "metal", "price_usd", TS,
-                    round_half_away(pct_change(F.col("price_usd"), F.col("first_price")), 3)
-                    .alias("session_pct_change")))
+    return (ticks_with_sessions(raw).select("event_id", "metal", "price_usd", TS, F.inline("sessions"))
+            .select("as_of", "event_id", "metal", "price_usd", TS, session_pct_change().alias("session_pct_change")))
 
 
 def snapshot_history(raw: DataFrame) -> DataFrame:

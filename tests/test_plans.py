@@ -37,3 +37,8 @@ def test_top_k_is_limited_per_group_before_the_shuffle(spark, sf001):
     queries = read_table(spark, sf001, "query_vectors")
     plan = _plan(retrieval.retrieve_top_k(chunks, queries))
     assert "WindowGroupLimit" in plan
+
+
+def test_ticks_are_joined_before_they_are_copied_to_their_sessions(spark, sf001):
+    plan = jobs.run_session_change_history(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")
