@@ -42,3 +42,9 @@ def test_top_k_is_limited_per_group_before_the_shuffle(spark, sf001):
 def test_ticks_are_joined_before_they_are_copied_to_their_sessions(spark, sf001):
     plan = jobs.run_session_change_history(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate inline") < plan.index("Join")
+
+
+def test_the_fixed_part_of_a_chunk_is_written_once_per_tick(spark, sf001):
+    plan = jobs.run_render_history_chunks(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")
+    assert plan.index("Generate inline") < plan.index("Time: ")
