@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from aurum import jobs
 from aurum.functions.time import to_micros
-from aurum.operators import prices, retrieval
+from aurum.operators import prices, prompts, retrieval
 from aurum.sources import read_table
+from tests.conftest import same_rows
 
 
 def _plan(df) -> str:
@@ -48,3 +49,12 @@ def test_the_fixed_part_of_a_chunk_is_written_once_per_tick(spark, sf001):
     plan = jobs.run_render_history_chunks(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate inline") < plan.index("Join")
     assert plan.index("Generate inline") < plan.index("Time: ")
+
+
+def test_only_the_sessions_to_run_are_rendered(spark, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.001", "raw_prices")
+    chunks = prompts.render_history_chunks(raw)
+    some = chunks.select("as_of").distinct().orderBy("as_of").limit(3)
+    got = prompts.render_history_chunks(raw, some)
+    want = chunks.join(some, "as_of", "left_semi")
+    assert same_rows(got.collect(), want.collect()) and got.count() > 0
