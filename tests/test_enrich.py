@@ -72,6 +72,16 @@ def test_embedding_is_per_distinct_text(spark):
     assert got["c1"] == got["c2"] and len(got["c3"]) == 16 and got["c1"] != got["c3"]
 
 
+def test_session_chunks_are_embedded_where_they_are(spark):
+    df = spark.createDataFrame([("c1", "Metal: XAU"), ("c2", None), ("c3", "Metal: XAU"), ("c4", "other")],
+                               "chunk_id string, text string")
+    found = models.embed_texts(df, models.TokenHashEmbedder(), keep=False)
+    plan = found.where("embedding is not null")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    kept = {r.chunk_id: r.embedding for r in models.embed_texts(df, models.TokenHashEmbedder()).collect()}
+    assert {r.chunk_id: r.embedding for r in found.collect()} == kept and kept["c2"] is None
+
+
 def test_rerun_replaces_incomplete_runs_with_complete_ones(spark, data_root):
     folder = f"{data_root}/sf0.001"
     raw = read_table(spark, folder, "raw_prices")
