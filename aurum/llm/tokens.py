@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -48,17 +49,20 @@ class Pieces(dict):
         self._merge = tiktoken.Encoding("word ends", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
         self._whole = Tokenizer.from_file(path)
+        self._pack = [struct.Struct(f"<{count}H").pack for count in range(32)]
 
     def __missing__(self, piece: str) -> bytes:
         if not piece:
             ids = []
+        elif piece.isascii() and piece.isalpha():  # one word
+            ids = self._merge(piece.lower() + "\0")
         elif PLAIN.fullmatch(piece) and "<|" not in piece:
-            ids = self._merge("".join(word + "\0" for word in WORDS.findall(piece.lower())))
+            ids = self._merge("\0".join(WORDS.findall(piece.lower())) + "\0")
         else:
             ids = self._whole.encode(piece, add_special_tokens=False).ids
         if len(self) >= CACHE:
             self.clear()
-        self[piece] = found = np.array(ids, "<u2").tobytes()
+        self[piece] = found = self._pack[len(ids)](*ids) if len(ids) < len(self._pack) else np.array(ids, "<u2").tobytes()
         return found
 
 

@@ -17,7 +17,7 @@ from aurum.llm.languages import page_languages, page_text
 from aurum.llm.licences import TEMPLATES, aligned, licence_notices
 from aurum.llm.packing import pack_documents
 from aurum.llm.quality import good_documents, quality_rules
-from aurum.llm.tokens import tokenizer_path
+from aurum.llm.tokens import token_ids, tokenizer_path
 
 ODD = [None, "", "  \n", "a b c a b c", "x\nx\n\nx y", "$5 <b>|</b>\x0bé ß", "same " * 90]
 
@@ -184,3 +184,9 @@ def test_toxic_texts_go_and_clean_ones_stay(spark):
     clean = [r for r in held_out if not r["expected"]]
     assert sum(r["kept"] for r in clean) >= 0.99 * len(clean)
     assert quality_rules(frame.limit(0), good_documents(marked), marked=marked).count() == 0
+
+
+def test_tokens_of_words_of_any_length_are_the_tokenizers():
+    text = "Gold gold's \n" + "xq" * 60 + " a.b,c " + "12345678" * 9 + " \u00c9t\u00e9 \u6771\u4eac <|x|> end"
+    want = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert token_ids(text, tokenizer_path()).tolist() == want
