@@ -11,6 +11,7 @@ bytes.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.llm.hashing import BLOCK, GOLDEN, byte_codes, mix, prefix_sums, slice_hashes
-from aurum.llm.storage import split_by_keys, stored
+from aurum.llm.storage import dropped, split_by_keys, stored
 from aurum.session import ship_package
 
 LENGTH = 200  # bytes of a string that counts as a repeat
 GRAM = 50  # bytes that name a suffix
 REACH = LENGTH - GRAM  # a string starts at most this far before its anchor
 STEP = 38  # string starts compared as one block
+WIDEST = 64  # a block is written as its first start times this, plus the number of further starts
 BATCHES = 4
 FILTER_BITS = 1 << 27
 
@@ -100,19 +102,23 @@ def _block_rows(shared):
     def run(batches):
         mask = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
-            out = [[], [], [], [], []]
+            out = [[], [], [], []]
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
+                found = [[], [], []]
                 for at, sums, before in _parts(text):
                     where, names = anchors(sums)
                     where = where[(where >= before) & (where < before + BLOCK) & _passes(mask, names)]
                     if len(where):
                         first, last, core, whole = blocks(sums, where)
-                        # Blocks of close anchors may be the same block.
-                        one = np.unique(np.stack((first, last)), axis=1, return_index=True)[1]
-                        for column, values in zip(out, (np.full(len(one), doc, np.int64), first[one] + at - before,
-                                                        last[one] + at - before, core[one], whole[one])):
+                        for column, values in zip(found, ((first + at - before) * WIDEST + last - first, core, whole)):
                             column.append(values)
-            yield _rows(out, ["doc", "first", "last", "core", "whole"])
+                if found[0]:
+                    # Blocks of close anchors may be the same block, also in two parts.
+                    block, one = np.unique(np.concatenate(found[0]), return_index=True)
+                    for column, values in zip(out, (np.full(len(one), doc, np.int64), block,
+                                                    *(np.concatenate(x)[one] for x in found[1:]))):
+                        column.append(values)
+            yield _rows(out, ["doc", "block", "core", "whole"])
     return run
 
 
@@ -122,7 +128,7 @@ def _string_rows(batches):
         out = [[], [], []]
         for doc, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "blocks"))):
             data = text.encode()
-            starts = np.unique(np.concatenate([np.arange(b["first"], b["last"] + 1) for b in found]))
+            starts = np.unique(np.concatenate([np.arange(b // WIDEST, b // WIDEST + b % WIDEST + 1) for b in found]))
             for at in range(0, len(data), BLOCK):
                 own = starts[(starts >= at) & (starts < at + BLOCK)]
                 if len(own):
@@ -140,7 +146,7 @@ def _cut(batches):
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             data, at, count, gone, parts = text.encode(), -1, 0, 0, []
             end = 0
-            for span in sorted((s["first"], s["last"] + LENGTH) for s in spans or []):
+            for span in sorted((s // WIDEST, s // WIDEST + s % WIDEST + LENGTH) for s in spans or []):
                 if span[0] > at:
                     count += 1
                     parts.append(data[end:span[0]])
@@ -172,26 +178,35 @@ class SuffixIndex:
         shared = counts.where("count > 1").select("suffix")
         own = counts.select("suffix")
         for _, level in self.levels:
-            shared = shared.unionByName(own.join(level, "suffix"))
-        size = 1
+            shared = shared.unionByName(own.join(level.select("suffix"), "suffix"))
+        shared = stored(shared, "shared")
+        size, merged = 1, [counts]
         while self.levels and self.levels[-1][0] == size:
-            own = own.unionByName(self.levels.pop()[1])
+            merged.append(self.levels.pop()[1])
+            own = own.unionByName(merged[-1].select("suffix"))
             size *= 2
         if size > 1:
-            own = stored(own.distinct().sortWithinPartitions("suffix"), "suffixes")
-        self.levels.append((size, own))
+            counts = stored(own.distinct().sortWithinPartitions("suffix"), "suffixes")
+            dropped(*merged)
+        self.levels.append((size, counts))
         return shared
 
+    def drop(self) -> None:
+        """Free the space of all levels."""
+        dropped(*(level for _, level in self.levels))
+        self.levels = []
+
 
 def _filter_of(names: DataFrame) -> bytes:
     """A bit for each name's slot: 16 MB at most, whatever the number of names."""
     slot = F.expr(f"{names.columns[0]} & {FILTER_BITS - 1}")
-    bits = (names.select(slot.alias("slot")).distinct()
-            .groupBy(F.shiftright("slot", 15).alias("page"))
-            .agg(F.expr("bitmap_construct_agg(slot & 32767)").alias("bits")).collect())
+    bits = stored(names.select(slot.alias("slot")).distinct()
+                  .groupBy(F.shiftright("slot", 15).alias("page"))
+                  .agg(F.expr("bitmap_construct_agg(slot & 32767)").alias("bits")), "bits")
     out = bytearray(FILTER_BITS // 8)
-    for row in bits:
+    for row in bits.collect():
         out[row["page"] * 4096:(row["page"] + 1) * 4096] = row["bits"]
+    dropped(bits)
     return bytes(out)
 
 
@@ -211,31 +226,37 @@ def remove_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFram
         "doc", F.xxhash64("doc_id", "text"))
     texts = docs.select("doc", "text")
 
-    index, shared = SuffixIndex(), None
+    index, shared = SuffixIndex(), []
     suffixes = docs.select("text", F.pmod("doc", F.lit(batches)).alias("batch"))
     for number in range(batches):
-        found = index.add(suffixes.where(F.col("batch") == number).select("text").mapInArrow(_suffixes, "suffix long"))
-        shared = found if shared is None else shared.unionByName(found)
-    mask = spark.sparkContext.broadcast(_filter_of(shared))
-
-    found = stored(texts.mapInArrow(_block_rows(mask), "doc long, first long, last long, core long, whole long"), "blocks")
-    classes = found.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "last")).alias("one"))
-    classes = stored(classes, "classes")
+        shared.append(index.add(suffixes.where(F.col("batch") == number).select("text").mapInArrow(_suffixes, "suffix long")))
+    mask = spark.sparkContext.broadcast(_filter_of(reduce(DataFrame.unionByName, shared)))
+    index.drop()
+    dropped(*shared)
+
+    found = stored(texts.mapInArrow(_block_rows(mask), "doc long, block long, core long, whole long"), "blocks")
+    # Blocks with the same bytes have the same core.
+    classes = stored(found.groupBy("whole").agg(
+        F.count("*").alias("copies"), F.min("core").alias("core"), F.min(F.struct("doc", "block")).alias("one")), "classes")
     open_cores = (classes.groupBy("core").agg(F.sum("copies").alias("all"), F.min("copies").alias("least"))
                   .where("all > 1 and least = 1").select("core"))
-    same = found.join(classes.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("doc", "first", "last")
 
     # Where only part of a block repeats, its strings are compared one by one.
-    asked = stored(classes.join(open_cores, "core").groupBy("one.doc").agg(
-        F.collect_list(F.struct("one.first", "one.last")).alias("blocks")), "asked")
+    asked = stored(classes.join(open_cores, "core").groupBy("one.doc").agg(F.collect_list("one.block").alias("blocks")), "asked")
     some, _ = split_by_keys(texts, "doc", asked.select("doc"))
     strings = stored(some.dropDuplicates(["doc"]).join(asked, "doc").mapInArrow(
         _string_rows, "doc long, first long, string long"), "strings")
     again = strings.groupBy("string").count().where("count > 1").select("string")
-    parts = strings.join(again, "string").select("doc", "first", F.col("first").alias("last"))
-
-    spans = stored(same.unionByName(parts).groupBy("doc").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
+    parts = strings.join(again, "string").groupBy("doc").agg(F.collect_set(F.col("first") * WIDEST).alias("parts"))
+
+    # All of a document's blocks but those that stand nowhere else.
+    single = classes.where("copies = 1").groupBy("one.doc").agg(F.collect_list("one.block").alias("single"))
+    none = F.array().cast("array<bigint>")
+    spans = stored(
+        found.groupBy("doc").agg(F.collect_set("block").alias("blocks")).join(single, "doc", "left").join(parts, "doc", "left")
+        .select("doc", F.array_union(F.array_except("blocks", F.coalesce("single", none)), F.coalesce("parts", none)).alias("spans"))
+        .where(F.size("spans") > 0), "spans")
+    dropped(found, classes, asked, strings)
     docs = docs.withColumn("n_bytes", F.octet_length("text").cast("long"))
     some, clean = split_by_keys(docs, "doc", spans.select("doc"))
     cut = some.join(spans, "doc", "left").mapInArrow(

@@ -1,10 +1,13 @@
 """Duplicate removal against brute force, on small tables with odd rows."""
 
 import hashlib
+import os
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aurum.llm import passages, repeated_strings
@@ -13,6 +16,7 @@ from aurum.llm.hashing import shingles, word_hashes
 from aurum.llm.near_duplicates import keep_one_of_each, near_duplicates
 from aurum.llm.passages import remove_repeated_passages, repeated_passages
 from aurum.llm.repeated_strings import remove_repeated_strings
+from aurum.session import work_dir
 
 DOCS = "doc_id long, text string, node string, doc string"
 
@@ -94,6 +98,27 @@ def test_parts_of_long_texts_have_all_anchors(monkeypatch):
         assert found == repeated_strings.anchors(whole)[0].tolist()
 
 
+def test_blocks_of_long_texts_are_listed_once(monkeypatch):
+    texts = [" ".join(words(1500, seed)) for seed in range(20, 40)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(20)), "text": texts})
+    every = SimpleNamespace(value=b"\xff" * (repeated_strings.FILTER_BITS // 8))
+
+    def listed():
+        return [tuple(row.values()) for found in repeated_strings._block_rows(every)([batch]) for row in found.to_pylist()]
+
+    whole = listed()
+    monkeypatch.setattr(repeated_strings, "BLOCK", 1000)
+    assert len(set(whole)) == len(whole) and sorted(listed()) == sorted(whole)
+
+
+def test_used_tables_are_deleted(spark, docs):
+    before = set(os.listdir(work_dir(spark).removeprefix("file:")))
+    left = remove_repeated_strings(spark.createDataFrame(docs, DOCS))
+    made = set(os.listdir(work_dir(spark).removeprefix("file:"))) - before
+    assert {name.split("-")[0] for name in made} == {"spans"}
+    assert left.count() == len(docs)
+
+
 def test_one_copy_of_a_passage_stays(spark, docs):
     frame = spark.createDataFrame(docs, DOCS)
     texts = [r["text"] or "" for r in remove_repeated_passages(frame).collect()]
