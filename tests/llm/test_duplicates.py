@@ -16,6 +16,7 @@ from aurum.llm.hashing import shingles, word_hashes
 from aurum.llm.near_duplicates import keep_one_of_each, near_duplicates
 from aurum.llm.passages import remove_repeated_passages, repeated_passages
 from aurum.llm.repeated_strings import remove_repeated_strings
+from aurum.llm.storage import stored
 from aurum.session import work_dir
 
 DOCS = "doc_id long, text string, node string, doc string"
@@ -119,6 +120,21 @@ def test_used_tables_are_deleted(spark, docs):
     assert left.count() == len(docs)
 
 
+def test_plain_copies_are_compared_without_their_windows(spark, monkeypatch):
+    written = []
+
+    def counted(frame, name):
+        table = stored(frame, name)
+        written.append(table.count() if "near" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    rows = [(10 * i + copy, " ".join(words(200, 400 + i))) for i in range(5) for copy in range(2)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["start_word"], r["end_word"]) for r in found) == [(0, 200)] * 5
+    assert not any(written)
+
+
 def test_one_copy_of_a_passage_stays(spark, docs):
     frame = spark.createDataFrame(docs, DOCS)
     texts = [r["text"] or "" for r in remove_repeated_passages(frame).collect()]
