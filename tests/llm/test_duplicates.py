@@ -230,3 +230,16 @@ def test_no_link_between_spread_out_vectors_is_lost(spark):
 @pytest.mark.parametrize("job", [near_duplicates, remove_repeated_strings, repeated_passages, remove_repeated_passages])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], DOCS)).isEmpty()
+
+
+def test_windows_that_cannot_align_are_left_early():
+    rng = np.random.default_rng(5)
+    near = rng.integers(1, 1 << 16, (400, passages.WIDTH + passages.SHINGLE - 1)).astype(np.uint16)
+    other = near.copy()
+    # Only the middle is shared in the second half; in the first, a word is missing on the right.
+    other[200:, :40] = rng.integers(1, 1 << 16, (200, 40))
+    other[200:, 54:] = rng.integers(1, 1 << 16, (200, other.shape[1] - 54))
+    other[:200, 70:-1] = other[:200, 71:]
+    own, other = passages.packed(near), passages.packed(other)
+    assert passages._may_align(own, other, 0.8).tolist() == list(range(200))
+    assert passages.aligned(own, other, 0.8)[0].tolist() == list(range(200))
