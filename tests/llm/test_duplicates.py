@@ -12,7 +12,7 @@ import pytest
 
 from aurum.llm import passages, repeated_strings
 from aurum.llm.embeddings import near_vectors
-from aurum.llm.hashing import shingles, word_hashes
+from aurum.llm.hashing import joined_word_hashes, shingles, word_hashes
 from aurum.llm.near_duplicates import keep_one_of_each, near_duplicates
 from aurum.llm.passages import remove_repeated_passages, repeated_passages
 from aurum.llm.repeated_strings import remove_repeated_strings
@@ -243,3 +243,55 @@ def test_windows_that_cannot_align_are_left_early():
     own, other = passages.packed(near), passages.packed(other)
     assert passages._may_align(own, other, 0.8).tolist() == list(range(200))
     assert passages.aligned(own, other, 0.8)[0].tolist() == list(range(200))
+
+
+def test_windows_with_too_many_changes_in_both_texts_are_left_early():
+    rng = np.random.default_rng(6)
+    near = rng.integers(1, 1 << 16, (300, passages.WIDTH + passages.SHINGLE - 1)).astype(np.uint16)
+    other = near.copy()
+    other[:200, 6::22] ^= 1 << 9  # up to 84 % of either text's shingles are common, but only 72 % of both texts'
+    other[200:, 5] ^= 1 << 9
+    own, other = passages.packed(near), passages.packed(other)
+    left = passages._may_align(own, other, 0.8)
+    assert set(range(200, 300)) <= set(left.tolist()) and len(left) < 120
+    assert passages.aligned(own, other, 0.8)[0].tolist() == list(range(200, 300))
+
+
+def test_texts_handled_together_have_the_windows_of_each_alone(monkeypatch):
+    texts = [None, "", "one two", " ".join(words(49, 1)), " ".join(words(50, 2)) + "\n", "\t" + " ".join(words(400, 3)),
+             " ".join(["again"] * 200), " ".join(words(60, 4) * 5), "\u00e9 " * 70, " ".join(words(300, 3)).upper()]
+    hashes, bounds = joined_word_hashes(texts)
+    assert [hashes[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [word_hashes(text).tolist() for text in texts]
+
+    every = SimpleNamespace(value=b"\xff" * (repeated_strings.FILTER_BITS // 8))
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(len(texts))), "text": pa.array(texts, pa.string())})
+
+    def listed():
+        found = [row for out in passages._windows(every)([batch]) for row in out.to_pylist()]
+        names = [x for out in passages._signatures([batch]) for x in out.column("signature").to_pylist()]
+        return [(r["doc"], r["codes"], sorted(zip(r["signature"], r["at"]))) for r in found], names
+
+    together = listed()
+    assert [doc for doc, *_ in together[0]] == list(range(4, 10))
+    assert len(together[1]) == sum(len({name for name, _ in windows}) for *_, windows in together[0])
+    monkeypatch.setattr(passages, "TOGETHER", 1)
+    assert listed() == together
+
+
+def test_document_pairs_compared_together_give_the_stretches_of_each_alone(monkeypatch):
+    texts = [words(200, seed) for seed in range(6)]
+    copies = [text[:90] + ["new"] + text[90:] for text in texts[:5]] + [words(200, 9)]
+    codes, earlier = ([passages._codes(word_hashes(" ".join(x))).tobytes() for x in side] for side in (copies, texts))
+    batch = pa.RecordBatch.from_pydict({
+        "doc": list(range(6)), "partner": list(range(10, 16)), "codes": codes, "earlier": earlier,
+        "at": pa.array([[0, 60, 150]] * 6, pa.list_(pa.int32())), "there": pa.array([[0, 60, 149]] * 6, pa.list_(pa.int32()))})
+
+    def compared(*batches):
+        return [row for out in passages._in_pairs(0.8)(batches) for row in out.to_pylist()]
+
+    together = compared(batch)
+    assert [len(row["found"]) for row in together] == [3] * 5 + [0]
+    assert [len(row["failed"]) for row in together] == [0] * 5 + [3]
+    assert compared(*(batch.slice(i, 1) for i in range(6))) == together
+    monkeypatch.setattr(passages, "PAIRED", 1)
+    assert compared(batch) == together
